@@ -35,7 +35,7 @@ def order_value_kpis(view: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum("order_revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
         F.count("order_key").alias("orders"),
-        F.avg("order_profit").alias("avg_profit"),
+        F.avg(F.col("order_profit").cast("double")).alias("avg_profit"),
     )
     n_customers = customers.agg(F.count_distinct("customer_key")).scalar()
     return totals.select(
