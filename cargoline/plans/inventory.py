@@ -14,10 +14,12 @@ from cargoline.plans.dimensions import WAREHOUSE_ATTRS
 
 def warehouse_stock_levels(stg: DataFrame) -> DataFrame:
     """Current stock per warehouse: the latest level of each product there
-    (by movement date, then item id, nulls lowest), summed."""
+    (by movement date, then item id, nulls lowest; among tied lines the
+    highest level), summed."""
     moved = stg.where(F.col("warehouse_name").isNotNull())
+    latest_line = F.max(F.struct("movement_date", "order_item_id", "stock_on_hand_after_movement"))
     latest = moved.groupBy(*WAREHOUSE_ATTRS, "product_name").agg(
-        F.max_by("stock_on_hand_after_movement", F.struct("movement_date", "order_item_id")).alias("stock")
+        latest_line["stock_on_hand_after_movement"].alias("stock")
     )
     return latest.groupBy(*WAREHOUSE_ATTRS).agg(
         F.count("product_name").alias("products"), F.sum("stock").alias("stock_on_hand")

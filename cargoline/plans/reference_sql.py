@@ -334,7 +334,8 @@ from fact_order_item group by 1"""
 _STG = f"with stg as ({_staging_select('order_feed')})\n"
 
 _LATEST_STOCK = """latest as (select warehouse_name, warehouse_type, warehouse_city, warehouse_country, warehouse_capacity, product_name,
-    arg_max(stock_on_hand_after_movement, (movement_date is not null, movement_date, order_item_id is not null, order_item_id)) as stock
+    arg_max_null(stock_on_hand_after_movement, (movement_date is not null, movement_date, order_item_id is not null, order_item_id,
+      stock_on_hand_after_movement is not null, stock_on_hand_after_movement)) as stock
   from stg where warehouse_name is not null
   group by warehouse_name, warehouse_type, warehouse_city, warehouse_country, warehouse_capacity, product_name),
 levels as (select warehouse_name, warehouse_type, warehouse_city, warehouse_country, warehouse_capacity,
