@@ -421,3 +421,9 @@ def _unresolved_sql() -> str:
 UNRESOLVED_KEY_REPORT_SQL = _unresolved_sql()
 
 RAW_NOT_EMPTY_CHECK_SQL = "select 'order_feed' as table_name, count(*) as row_count, count(*) > 0 as passed from order_feed"
+
+
+def full_build_sql(staging_query: str, mart: str) -> str:
+    """Reference SQL of one mart (or ``star_view``) built in full from the
+    staging rows that ``staging_query`` returns."""
+    return _marts_ctes(staging_query) + f"select * from {mart}"
