@@ -119,10 +119,8 @@ LENIENT_FORMATS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
 def parse_date_strict(c: Column, fmt: str, what: str) -> Column:
     """Parse text to a date with one pattern; unparseable text fails the job."""
     parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("date")
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c)),
-    ).otherwise(parsed).cast("date")
+    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c)))
+    return F.coalesce(parsed, failure.cast("date"))
 
 
 def parse_date_lenient(c: Column) -> Column:

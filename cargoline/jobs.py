@@ -17,7 +17,7 @@ from cargoline.plans import quality as QA
 from cargoline.plans import refresh as RF
 from cargoline.plans import replication as REP
 from cargoline.plans import reports as R
-from cargoline.plans.model import DIMENSION_BUILDERS, STAGING_TABLE, lazy_marts, refresh_marts, write_mart
+from cargoline.plans.model import DIMENSION_BUILDERS, STAGING_TABLE, LazyMarts, lazy_marts, refresh_marts, write_mart
 from cargoline.plans.staging import stage_raw
 from cargoline.sources import csv_feed as CSV
 from cargoline.sources import polls as POLL
@@ -45,9 +45,17 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, purpose))
 
 
-def feed_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The 17 marts of a full build over the order feed, unevaluated."""
-    return lazy_marts(staged_feed(spark, folder))
+def stored_staging(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
+    """Staging of the order feed written once to a run folder and read back,
+    so every mart reads only the columns it needs from one cleaned copy."""
+    store = new_store(spark, purpose)
+    return store.overwrite(STAGING_TABLE, staged_feed(spark, folder))
+
+
+def feed_marts(spark: SparkSession, folder: str, purpose: str = "marts") -> LazyMarts:
+    """The 17 marts of a full build over the order feed, unevaluated, over
+    a stored staging table."""
+    return lazy_marts(stored_staging(spark, folder, purpose))
 
 
 def feed_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +303,8 @@ def csv_load_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Typed raw rows of the landed files' well-formed lines."""
-    return CSV.csv_load(read_feed_lines(spark, table_path(folder, "feed_lines")))[0]
+    run = new_run_folder(spark, "raw_csv_load")
+    return CSV.csv_load(read_feed_lines(spark, table_path(folder, "feed_lines")), run)[0]
 
 
 # API polls and the order stream ----------------------------------------------------------
@@ -334,9 +343,8 @@ def stream_decode_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the order stream; return the rejected messages' positions."""
     run = new_run_folder(spark, "stream_decode_messages")
     messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
-    SM.decode_and_land(messages, f"{run}/landed", f"{run}/rejected", f"{run}/checkpoint").awaitTermination()
-    rejected = spark.read.parquet(f"{run}/rejected")
-    return rejected.select("topic_partition", "msg_offset", "arrival_ts")
+    SM.decode_and_land(messages, f"{run}/landed", f"{run}/checkpoint").awaitTermination()
+    return SM.landed(spark, f"{run}/landed", rejected=True).select("topic_partition", "msg_offset", "arrival_ts")
 
 
 def stream_refresh_marts_job(spark: SparkSession, folder: str) -> DataFrame:

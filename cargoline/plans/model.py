@@ -8,7 +8,7 @@ table or appending only rows whose key the table lacks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -65,15 +65,42 @@ MART_KEYS: dict[str, str] = {
 ALWAYS_REPLACED = {"dim_date"}
 
 
-def lazy_marts(stg: DataFrame) -> dict[str, DataFrame]:
+class LazyMarts(Mapping[str, DataFrame]):
+    """The 17 marts of a full build over one staging frame, each defined on
+    first use, so a report plans only the marts it reads."""
+
+    def __init__(self, stg: DataFrame):
+        self.stg = stg
+        self._built: dict[str, DataFrame] = {}
+
+    def _build(self, name: str) -> DataFrame:
+        if name in DIMENSION_BUILDERS:
+            return DIMENSION_BUILDERS[name](self.stg)
+        if name == "fact_order_item":
+            return FX.fact_order_item(self.stg, self["dim_product"])
+        if name == "fact_shipping_performance":
+            return FX.fact_shipping_performance(self.stg)
+        if name == "fact_inventory_movement":
+            return FX.fact_inventory_movement(
+                self.stg, self["fact_order_item"], self["dim_product"], self["dim_warehouse"]
+            )
+        raise KeyError(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(MART_NAMES)
+
+    def __len__(self) -> int:
+        return len(MART_NAMES)
+
+
+def lazy_marts(stg: DataFrame) -> LazyMarts:
     """All 17 marts as unevaluated DataFrames over ``stg`` (a full build)."""
-    marts = {name: build(stg) for name, build in DIMENSION_BUILDERS.items()}
-    marts["fact_order_item"] = FX.fact_order_item(stg, marts["dim_product"])
-    marts["fact_shipping_performance"] = FX.fact_shipping_performance(stg)
-    marts["fact_inventory_movement"] = FX.fact_inventory_movement(
-        stg, marts["fact_order_item"], marts["dim_product"], marts["dim_warehouse"]
-    )
-    return marts
+    return LazyMarts(stg)
 
 
 def write_mart(store: TableStore, name: str, rows: DataFrame, incremental: bool) -> DataFrame:

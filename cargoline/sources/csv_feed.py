@@ -45,53 +45,73 @@ def _typed(c: Column, dt: T.DataType) -> Column:
     return c if isinstance(dt, T.StringType) else c.try_cast(dt)
 
 
-def parse_lines_by_position(lines: DataFrame) -> DataFrame:
+def _parsed(lines: DataFrame, keep: list[str]) -> tuple[DataFrame, dict, Column]:
+    """Lines with their fields parsed into ``__f``; typed fields and the
+    reject condition as expressions over it."""
+    parsed = lines.select(*keep, F.from_csv(F.col("line"), _TEXT_SCHEMA, _POSITIONAL_OPTIONS).alias("__f"))
+    texts = {n: _null_tokens(F.col(f"__f.{n}")) for n in RAW_NAMES}
+    typed = {n: _typed(texts[n], dt) for n, dt in RAW_COLUMNS}
+    misfit = [texts[n].isNotNull() & typed[n].isNull() for n, dt in RAW_COLUMNS if not isinstance(dt, T.StringType)]
+    bad = F.col("__f.__corrupt").isNotNull() | reduce(lambda a, b: a | b, misfit)
+    return parsed, typed, bad
+
+
+def parse_lines_by_position(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Parse data lines of landed files into typed raw rows, marking rejects.
 
     ``lines`` holds ``file_name``, ``line_no`` (1-based) and ``line``; line 1
     of every file is its header and is skipped. The result keeps
-    ``file_name`` and ``line_no``, the 64 raw columns and ``rejected``, true
-    for a line with the wrong number of fields or a value that does not fit
-    its column's type.
+    ``file_name`` and ``line_no`` (and the text with ``keep_text``), the 64
+    raw columns and ``rejected``, true for a line with the wrong number of
+    fields or a value that does not fit its column's type.
     """
-    data = lines.where(F.col("line_no") != 1)
-    parsed = data.select(
-        "file_name", "line_no", "line", F.from_csv(F.col("line"), _TEXT_SCHEMA, _POSITIONAL_OPTIONS).alias("__f")
-    )
-    texts = {n: _null_tokens(F.col(f"__f.{n}")) for n in RAW_NAMES}
-    typed = {n: _typed(texts[n], dt) for n, dt in RAW_COLUMNS}
-    misfit = [texts[n].isNotNull() & typed[n].isNull() for n, dt in RAW_COLUMNS if not isinstance(dt, T.StringType)]
-    bad = F.col("__f.__corrupt").isNotNull() | reduce(lambda a, b: a | b, misfit)
-    return parsed.select(
-        "file_name", "line_no", *[typed[n].alias(n) for n in RAW_NAMES], bad.alias("rejected")
-    )
+    keep = ["file_name", "line_no"] + (["line"] if keep_text else [])
+    parsed, typed, bad = _parsed(lines.where(F.col("line_no") != 1), keep + ([] if keep_text else ["line"]))
+    return parsed.select(*keep, *[typed[n].alias(n) for n in RAW_NAMES], bad.alias("rejected"))
+
+
+LOADED = "loaded"
+REJECTED = "rejected"
+
 
+def csv_load(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Positional load into ``folder``: (typed raw rows, rejected lines).
 
-def csv_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Positional load: (typed raw rows, rejected lines with their position)."""
-    parsed = parse_lines_by_position(lines)
-    good = parsed.where(~F.col("rejected")).select(*RAW_NAMES)
-    rejects = parsed.where(F.col("rejected")).select("file_name", "line_no")
+    Lines are parsed once and written once, split by outcome, so each line
+    is parsed a single time however the two results are used. Rejected
+    lines keep their file, line number and text.
+    """
+    parsed = parse_lines_by_position(lines, keep_text=True)
+    out = parsed.select(
+        "file_name",
+        "line_no",
+        F.when(F.col("rejected"), F.col("line")).alias("line"),
+        *RAW_NAMES,
+        F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("outcome"),
+    )
+    out.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    written = lines.sparkSession.read.parquet(folder)
+    good = written.where(F.col("outcome") == LOADED).select(*RAW_NAMES)
+    rejects = written.where(F.col("outcome") == REJECTED).select("file_name", "line_no", "line")
     return good, rejects
 
 
 def load_report(lines: DataFrame) -> DataFrame:
     """Per landed file: data lines parsed, rows loaded and lines rejected.
 
-    Files holding only a header report zeros. Every count comes from one
-    aggregation over the parsed lines.
+    One pass and one aggregation over all lines: the header line counts
+    toward its file (so a header-only file reports zeros) but is not parsed.
     """
-    parsed = parse_lines_by_position(lines).select("file_name", "rejected")
-    files = lines.select("file_name").distinct()
-    counts = parsed.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines_parsed"),
-        F.count_if(~F.col("rejected")).alias("rows_loaded"),
-        F.count_if(F.col("rejected")).alias("rows_rejected"),
-    )
-    out = files.join(counts, "file_name", "left")
-    return out.select(
+    parsed, _, bad = _parsed(lines, ["file_name", "line_no", "line"])
+    flags = parsed.select(
         "file_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines_parsed", "rows_loaded", "rows_rejected")],
+        (F.col("line_no") != 1).alias("is_data"),
+        F.when(F.col("line_no") != 1, bad).alias("rejected"),
+    )
+    return flags.groupBy("file_name").agg(
+        F.count_if(F.col("is_data")).cast("long").alias("lines_parsed"),
+        F.count_if(F.col("is_data") & ~F.col("rejected")).cast("long").alias("rows_loaded"),
+        F.count_if(F.col("is_data") & F.col("rejected")).cast("long").alias("rows_rejected"),
     )
 
 

@@ -8,7 +8,8 @@ nothing twice. Progress lives in the query's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoline.operators.relational import one_row_per_key, split_null_keys, upsert_by_key
 from cargoline.plans.dimensions import dim_date
@@ -16,26 +17,47 @@ from cargoline.plans.model import refresh_marts
 from cargoline.plans.refresh import RAW_TABLE, merge_into_staging
 from cargoline.plans.staging import stage_raw
 from cargoline.schemas import RAW_NAMES
-from cargoline.sources.json_feed import decode_records, encode_record, split_decoded
+from cargoline.sources.json_feed import decode_records, encode_record
 from cargoline.sources.tables import TableStore
-from cargoline.streaming.sources import write_batch
 
 POSITION = ["topic_partition", "msg_offset", "arrival_ts"]
+LANDED = "landed"
+REJECTED = "rejected"
 
 
-def decode_and_land(messages: DataFrame, landing: str, rejects: str, checkpoint: str):
-    """Start a query that lands decodable messages as raw rows and sets the
-    others aside with their position and text.
+def land_batch(batch: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Decode one micro-batch and write it once, split by outcome.
 
-    Returns the started query; every message ends up in exactly one of the
-    two folders.
+    Accepted messages keep their position and the 64 raw columns; rejected
+    ones keep their position and text. The single write (partitioned by
+    ``outcome``) decodes each message exactly once, and a replay replaces
+    the batch's folder. Returns (accepted rows, rejected messages) read back.
+    """
+    decoded = decode_records(batch, "value", keep=POSITION)
+    out = decoded.select(
+        *POSITION,
+        F.when(F.col("rejected"), F.col("value")).alias("value"),
+        *RAW_NAMES,
+        F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LANDED)).alias("outcome"),
+    )
+    path = f"{folder}/batch={batch_id}"
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    written = batch.sparkSession.read.parquet(path)
+    good = written.where(F.col("outcome") == LANDED).select(*POSITION, *RAW_NAMES)
+    bad = written.where(F.col("outcome") == REJECTED).select(*POSITION, "value")
+    return good, bad
+
+
+def decode_and_land(messages: DataFrame, landing: str, checkpoint: str):
+    """Start a query that lands every message of the stream, decoded into
+    raw rows or set aside with its position and text.
+
+    Each batch lands under ``landing/batch=<id>/outcome=<landed|rejected>``; every
+    message ends up in exactly one of the two parts.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, "value", keep=POSITION)
-        good, bad = split_decoded(decoded, POSITION)
-        write_batch(good, landing, batch_id)
-        write_batch(bad, rejects, batch_id)
+        land_batch(batch, landing, batch_id)
 
     return (
         messages.writeStream.foreachBatch(handle)
@@ -45,6 +67,14 @@ def decode_and_land(messages: DataFrame, landing: str, rejects: str, checkpoint:
     )
 
 
+def landed(spark: SparkSession, landing: str, rejected: bool) -> DataFrame:
+    """Accepted rows (``rejected=False``) or rejected messages of a landing folder."""
+    rows = spark.read.parquet(landing).where(F.col("outcome") == (REJECTED if rejected else LANDED))
+    if rejected:
+        return rows.select(*POSITION, "value")
+    return rows.select(*POSITION, *RAW_NAMES)
+
+
 def upsert_raw(store: TableStore, rows: DataFrame, key: str = "Order_Item_Id") -> DataFrame:
     """Upsert decoded raw rows into the stored raw table by item id; the latest
     arrival of an item within the batch wins. Returns the batch rows kept."""
@@ -64,8 +94,7 @@ def refresh_from_stream(messages: DataFrame, store: TableStore, checkpoint: str)
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch, "value", keep=POSITION)
-        good, _ = split_decoded(decoded, POSITION)
+        good, _ = land_batch(batch, f"{store.root}/landed_messages", batch_id)
         fresh = upsert_raw(store, good).checkpoint(eager=True)
         if fresh.isEmpty():
             return

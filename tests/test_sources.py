@@ -63,7 +63,7 @@ def test_load_report_matches_python_csv(spark, request, sample):
     assert loaded == sum(v[1] for v in got.values())
 
 
-def test_positional_load_reads_quotes_and_null_tokens(spark):
+def test_positional_load_reads_quotes_and_null_tokens(spark, tmp_path):
     # Made-up lines for the test: a header, a quoted comma, null tokens, a
     # short line and a text value in an integer column.
     header = ",".join(RAW_NAMES)
@@ -84,7 +84,7 @@ def test_positional_load_reads_quotes_and_null_tokens(spark):
         [("f.csv", 1, header), ("f.csv", 2, ",".join(good)), ("f.csv", 3, ",".join(short)), ("f.csv", 4, ",".join(bad_int))],
         "file_name string, line_no bigint, line string",
     )
-    loaded, rejects = csv_feed.csv_load(lines)
+    loaded, rejects = csv_feed.csv_load(lines, str(tmp_path / "load"))
     rows = loaded.collect()
     assert len(rows) == 1 and sorted(r.line_no for r in rejects.collect()) == [3, 4]
     r = rows[0]
