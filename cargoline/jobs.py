@@ -357,3 +357,22 @@ def stream_refresh_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
     SM.refresh_from_stream(messages, store, f"{store.root}/_checkpoint").awaitTermination()
     return store.read("fact_shipping_performance")
+
+
+def stream_land_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the order stream and return the landed raw rows with their
+    stream position; rejected messages are set aside."""
+    run = new_run_folder(spark, "stream_land_messages")
+    messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
+    SM.decode_and_land(messages, f"{run}/landed", f"{run}/checkpoint").awaitTermination()
+    return SM.landed(spark, f"{run}/landed", rejected=False)
+
+
+def stream_upsert_raw_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert every micro-batch of decoded messages into the raw table (the
+    order feed to start with) by item id; return the raw table afterwards."""
+    store = new_store(spark, "stream_upsert_raw")
+    store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(folder, "order_feed")))
+    messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
+    SM.upsert_from_stream(messages, store, f"{store.root}/_checkpoint").awaitTermination()
+    return store.read(RF.RAW_TABLE)

@@ -109,6 +109,22 @@ def refresh_from_stream(messages: DataFrame, store: TableStore, checkpoint: str)
     )
 
 
+def upsert_from_stream(messages: DataFrame, store: TableStore, checkpoint: str):
+    """Start a query that lands each micro-batch and upserts its decoded rows
+    into the stored raw table by item id."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good, _ = land_batch(batch, f"{store.root}/landed_messages", batch_id)
+        upsert_raw(store, good)
+
+    return (
+        messages.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def publish(df: DataFrame, fmt: str, path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Publish rows as unkeyed UTF-8 JSON messages with all raw fields.
 

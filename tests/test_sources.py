@@ -243,3 +243,24 @@ def test_change_detection_resumes_after_restart(spark, small_dir, tmp_path):
     assert set(emitted) == python_changes(small_dir)
     published = [json.loads(r.value) for r in spark.read.text(msgs).collect()]
     assert {(m["feed_id"], m["poll_seq"], m["order_item_id"]) for m in published} == set(emitted)
+
+
+def test_every_message_lands_or_is_rejected_once(spark, small_dir):
+    landed = {(r.topic_partition, r.msg_offset) for r in jobs.stream_land_messages_job(spark, small_dir).collect()}
+    rejected = {(r.topic_partition, r.msg_offset) for r in jobs.stream_decode_messages_job(spark, small_dir).collect()}
+    total = pq.read_table(os.path.join(small_dir, "order_messages.parquet")).num_rows
+    assert not landed & rejected
+    assert len(landed) + len(rejected) == total
+
+
+def test_streamed_upsert_keeps_one_row_per_streamed_item(spark, small_dir):
+    raw = jobs.stream_upsert_raw_job(spark, small_dir)
+    landed = jobs.stream_land_messages_job(spark, small_dir)
+    ids = {r.Order_Item_Id for r in landed.select("Order_Item_Id").distinct().collect()}
+    counts = {}
+    for r in raw.select("Order_Item_Id").collect():
+        counts[r.Order_Item_Id] = counts.get(r.Order_Item_Id, 0) + 1
+    assert all(counts[i] == 1 for i in ids)
+    feed = pq.read_table(os.path.join(small_dir, "order_feed.parquet"), columns=["Order_Item_Id"]).to_pylist()
+    kept = sum(1 for r in feed if r["Order_Item_Id"] is None or r["Order_Item_Id"] not in ids)
+    assert raw.count() == kept + len(ids)
