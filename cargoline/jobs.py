@@ -99,38 +99,48 @@ def star_view_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_view(spark, folder)
 
 
+def feed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted per-order rows of the star view over the order feed."""
+    return M.order_grain(feed_marts(spark, folder))
+
+
+def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted per-line rows of the star view over the order feed."""
+    return M.weighted_lines(feed_view(spark, folder))
+
+
 def overview_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.overview_kpis(feed_view(spark, folder))
+    return R.overview_kpis(feed_orders(spark, folder))
 
 
 def order_value_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     marts = feed_marts(spark, folder)
-    return R.order_value_kpis(M.star_view(marts), marts["dim_customer"])
+    return R.order_value_kpis(M.order_grain(marts), marts["dim_customer"])
 
 
 def monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_trend(feed_view(spark, folder))
+    return R.monthly_trend(feed_orders(spark, folder))
 
 
 def segment_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines and revenue per customer segment."""
-    return R.segment_breakdown(feed_view(spark, folder))
+    return R.segment_breakdown(feed_orders(spark, folder))
 
 
 def delivery_kpis_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.delivery_kpis_by_market(feed_view(spark, folder))
+    return R.delivery_kpis_by_market(feed_orders(spark, folder))
 
 
 def profit_margin_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.profit_margin_by_category(feed_view(spark, folder))
+    return R.profit_margin_by_category(feed_lines(spark, folder))
 
 
 def profitability_slices_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.profitability_slices(feed_view(spark, folder))
+    return R.profitability_slices(feed_lines(spark, folder))
 
 
 def approx_distinct_customers_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_distinct_customers_by_market(feed_view(spark, folder))
+    return R.approx_distinct_customers_by_market(feed_orders(spark, folder))
 
 
 def discount_impact_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,7 @@ def lookup(
     dim: DataFrame,
     on: Sequence[str],
     null_safe: Sequence[str] = (),
+    spread_nulls: bool = True,
 ) -> DataFrame:
     """Left-join ``dim`` on equal columns, keeping every row of ``df``.
 
@@ -52,7 +53,9 @@ def lookup(
     column keeps null dimension attributes; columns in ``null_safe`` match
     null to null. A row matching several dimension rows is repeated once per
     match. Null-keyed rows get a spread value in an extra join column so they
-    do not pile up in one shuffle partition.
+    do not pile up in one shuffle partition; pass ``spread_nulls=False``
+    when ``df`` holds at most a few null keys (for example one row per key),
+    which keeps its existing partitioning usable by the join.
     """
     on = list(on)
     plain = [c for c in on if c not in null_safe]
@@ -64,7 +67,7 @@ def lookup(
         else:
             cond.append(F.col(c) == F.col(f"__k_{c}"))
     left = df
-    if plain:
+    if plain and spread_nulls:
         spread = F.when(
             _any_null(plain),
             F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)) + 1,
@@ -73,7 +76,7 @@ def lookup(
         d = d.withColumn("__spread_d", F.lit(0))
         cond.append(F.col("__spread") == F.col("__spread_d"))
     joined = left.join(d, reduce(lambda a, b: a & b, cond), "left")
-    drop = [f"__k_{c}" for c in on] + (["__spread", "__spread_d"] if plain else [])
+    drop = [f"__k_{c}" for c in on] + (["__spread", "__spread_d"] if plain and spread_nulls else [])
     return joined.drop(*drop)
 
 

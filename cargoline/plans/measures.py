@@ -1,12 +1,18 @@
-"""The star view and the business measures defined on it.
-
-Measures are functions of a view and optional grouping columns. Shares are
-fractions, and a zero denominator gives null rather than an error.
+"""The star view, an order-grain view, and the measures defined on them.
+
+Measures aggregate *weighted* rows: every row carries ``lines`` (how many
+order-item rows of the star view it stands for), ``revenue`` (their summed
+sales) and ``profit`` (their summed order profit). The star view itself has
+one line per row. The order-grain view pre-aggregates the order-item fact per
+order before the large join to order attributes, so reports that slice by
+order-level attributes shuffle one row per order instead of one per line.
+Both views give identical measures. Shares are fractions; a zero denominator
+gives null rather than an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +22,16 @@ from cargoline.operators.relational import lookup
 CANCELLED_STATUS = "CANCELED"
 IN_FULL_STATUSES = ("COMPLETE", "CLOSED")
 
+Marts = Mapping[str, DataFrame]
+
 
-def _order_attributes(marts: dict[str, DataFrame]) -> DataFrame:
-    """One row per stored order with every order-level attribute of the view.
+def order_attributes(marts: Marts) -> DataFrame:
+    """One row per stored order with every order-level attribute of the view:
+    calendar date, customer, destination, shipping mode, statuses, payment
+    type and the shipping fact's days, delay and risk flag.
 
-    Joining the per-order dimensions here, before the order-item fact, keeps
-    the large join to a single pass keyed by order.
+    All per-order tables are joined here, so the order-item fact meets
+    them in a single join keyed by order.
     """
     o = marts["dim_order"].select(
         "order_key",
@@ -34,7 +44,11 @@ def _order_attributes(marts: dict[str, DataFrame]) -> DataFrame:
         "payment_key",
         "order_date_key",
     )
-    o = lookup(o, marts["dim_date"].select(F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date")), ["order_date_key"])
+    o = lookup(
+        o,
+        marts["dim_date"].select(F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date")),
+        ["order_date_key"],
+    )
     o = lookup(o, marts["dim_customer"].select("customer_key", "customer_segment", "customer_country"), ["customer_key"])
     o = lookup(
         o,
@@ -45,10 +59,21 @@ def _order_attributes(marts: dict[str, DataFrame]) -> DataFrame:
     o = lookup(o, marts["dim_order_status"], ["order_status_key"])
     o = lookup(o, marts["dim_delivery_status"], ["delivery_status_key"])
     o = lookup(o, marts["dim_payment"].select("payment_key", F.col("type").alias("payment_type")), ["payment_key"])
-    return o.drop("order_geography_key", "shipping_mode_key", "order_status_key", "delivery_status_key", "payment_key", "order_date_key")
+    shipping = marts["fact_shipping_performance"].select(
+        "order_key",
+        "days_for_shipping_real",
+        "days_for_shipment_scheduled",
+        "delay_between_real_scheduled",
+        "late_delivery_risk",
+    )
+    o = lookup(o, shipping, ["order_key"])
+    return o.drop(
+        "order_geography_key", "shipping_mode_key", "order_status_key", "delivery_status_key", "payment_key", "order_date_key"
+    )
 
 
-def _product_attributes(marts: dict[str, DataFrame]) -> DataFrame:
+def product_attributes(marts: Marts) -> DataFrame:
+    """Product name, category and department per product dimension row."""
     p = marts["dim_product"].select("product_key", "product_name", "category_key", "department_key")
     p = lookup(p, marts["dim_category"], ["category_key"])
     p = lookup(p, marts["dim_department"], ["department_key"])
@@ -88,7 +113,7 @@ STAR_VIEW_COLUMNS = [
 ]
 
 
-def star_view(marts: dict[str, DataFrame]) -> DataFrame:
+def star_view(marts: Marts) -> DataFrame:
     """The order-item fact with its order, customer, geography, product,
     category, department, status and shipping attributes.
 
@@ -108,20 +133,42 @@ def star_view(marts: dict[str, DataFrame]) -> DataFrame:
         "order_profit_per_order",
         "order_item_quantity",
     )
-    orders = _order_attributes(marts)
-    shipping = marts["fact_shipping_performance"].select(
-        "order_key",
-        "days_for_shipping_real",
-        "days_for_shipment_scheduled",
-        "delay_between_real_scheduled",
-        "late_delivery_risk",
-    )
-    v = lookup(items, orders, ["order_key"])
-    v = lookup(v, shipping, ["order_key"])
-    v = lookup(v, _product_attributes(marts), ["product_key"])
+    v = lookup(items, order_attributes(marts), ["order_key"])
+    v = lookup(v, product_attributes(marts), ["product_key"])
     return v.select(*STAR_VIEW_COLUMNS)
 
 
+def weighted_lines(view: DataFrame) -> DataFrame:
+    """The star view as weighted rows: one line each."""
+    return view.select(
+        "*",
+        F.lit(1).cast("long").alias("lines"),
+        F.col("sales").alias("revenue"),
+        F.col("order_profit_per_order").alias("profit"),
+    )
+
+
+def order_grain(marts: Marts) -> DataFrame:
+    """One weighted row per order (and per copy of its attributes).
+
+    A line counts once per product dimension row its product key matches
+    (at least once), exactly as the star view repeats it. The per-order
+    aggregate is partial on the map side, and joins the order attributes
+    one row per order; the null order key is a single row here, so that
+    join needs no null spreading.
+    """
+    copies = marts["dim_product"].groupBy("product_key").agg(F.count(F.lit(1)).alias("__copies"))
+    items = marts["fact_order_item"].select("order_key", "product_key", "sales", "order_profit_per_order")
+    weighted = lookup(items, copies, ["product_key"])
+    n = F.coalesce(F.col("__copies"), F.lit(1))
+    per_order = weighted.groupBy("order_key").agg(
+        F.sum(n).cast("long").alias("lines"),
+        F.sum(F.col("sales") * n).cast("decimal(28,2)").alias("revenue"),
+        F.sum(F.col("order_profit_per_order") * n).cast("decimal(28,2)").alias("profit"),
+    )
+    return lookup(per_order, order_attributes(marts), ["order_key"], spread_nulls=False)
+
+
 def is_cancelled(status: str = "order_status") -> Column:
     return F.col(status) == F.lit(CANCELLED_STATUS)
 
@@ -135,20 +182,24 @@ def is_in_full(status: str = "order_status") -> Column:
     return F.col(status).isin(*IN_FULL_STATUSES)
 
 
-def share(cond: Column, total: Column | None = None) -> Column:
-    """Fraction of rows meeting ``cond``; null over no rows."""
-    denom = F.count(F.lit(1)) if total is None else total
-    return F.try_divide(F.count_if(cond).cast("double"), denom)
+def total_lines() -> Column:
+    return F.sum("lines").cast("long")
 
 
 def total_orders() -> Column:
     """Counts order-item rows, not distinct orders."""
-    return F.count(F.lit(1)).alias("total_orders")
+    return total_lines().alias("total_orders")
 
 
 def revenue() -> Column:
     """Sum of ``sales``."""
-    return F.sum("sales").alias("revenue")
+    return F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+
+
+def share(cond: Column) -> Column:
+    """Fraction of lines meeting ``cond``; null over no lines."""
+    hits = F.coalesce(F.sum(F.when(cond, F.col("lines"))), F.lit(0))
+    return F.try_divide(hits.cast("double"), total_lines().cast("double"))
 
 
 def delivery_shares() -> list[Column]:
@@ -162,8 +213,3 @@ def delivery_shares() -> list[Column]:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; null when the denominator is zero or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
-
-
-def by(view: DataFrame, cols: Sequence[str | Column], *aggs: Column) -> DataFrame:
-    """Aggregate ``view`` per ``cols``, or into one row when ``cols`` is empty."""
-    return view.groupBy(*cols).agg(*aggs) if cols else view.agg(*aggs)

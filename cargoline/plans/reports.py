@@ -15,21 +15,21 @@ from cargoline.operators.relational import lookup
 from cargoline.plans import measures as M
 
 
-def overview_kpis(view: DataFrame) -> DataFrame:
+def overview_kpis(rows: DataFrame) -> DataFrame:
     """One row: order lines, revenue and the on-time-in-full, on-time and
     cancelled shares of the lines."""
-    return view.agg(M.total_orders(), M.revenue(), *M.delivery_shares()).select(
+    return rows.agg(M.total_orders(), M.revenue(), *M.delivery_shares()).select(
         "total_orders", "revenue", "otif_pct", "otd_pct", "cancelled_pct"
     )
 
 
-def order_value_kpis(view: DataFrame, customers: DataFrame) -> DataFrame:
+def order_value_kpis(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: revenue per line, per distinct order, average summed profit
     per order, and revenue per customer of the customer dimension."""
-    per_order = view.groupBy("order_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("sales").alias("order_revenue"),
-        F.sum("order_profit_per_order").alias("order_profit"),
+    per_order = rows.groupBy("order_key").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("order_revenue"),
+        F.sum("profit").alias("order_profit"),
     )
     totals = per_order.agg(
         F.sum("order_revenue").alias("revenue"),
@@ -46,39 +46,39 @@ def order_value_kpis(view: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend(view: DataFrame) -> DataFrame:
+def monthly_trend(rows: DataFrame) -> DataFrame:
     """Order lines and revenue per year and month of the order date."""
-    return view.groupBy(
+    return rows.groupBy(
         F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month")
     ).agg(M.total_orders(), M.revenue())
 
 
-def segment_breakdown(view: DataFrame) -> DataFrame:
+def segment_breakdown(rows: DataFrame) -> DataFrame:
     """Order lines and revenue per customer segment; unresolved customers
     form the null segment."""
-    return view.groupBy("customer_segment").agg(M.total_orders(), M.revenue())
+    return rows.groupBy("customer_segment").agg(M.total_orders(), M.revenue())
 
 
-def delivery_kpis_by_market(view: DataFrame) -> DataFrame:
+def delivery_kpis_by_market(rows: DataFrame) -> DataFrame:
     """Order lines and on-time, on-time-in-full and cancelled shares per market."""
-    return view.groupBy("market").agg(M.total_orders(), *M.delivery_shares()).select(
+    return rows.groupBy("market").agg(M.total_orders(), *M.delivery_shares()).select(
         "market", "total_orders", "otd_pct", "otif_pct", "cancelled_pct"
     )
 
 
-def profit_margin_by_category(view: DataFrame) -> DataFrame:
+def profit_margin_by_category(rows: DataFrame) -> DataFrame:
     """Revenue, profit and profit over revenue per product category."""
-    agg = view.groupBy("category_name").agg(
-        F.sum("sales").alias("revenue"), F.sum("order_profit_per_order").alias("profit")
+    agg = rows.groupBy("category_name").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("profit").cast("decimal(28,2)").alias("profit")
     )
     return agg.select("category_name", "revenue", "profit", M.ratio(F.col("profit"), F.col("revenue")).alias("profit_margin"))
 
 
-def profitability_slices(view: DataFrame) -> DataFrame:
+def profitability_slices(rows: DataFrame) -> DataFrame:
     """Revenue, average order value, revenue per customer and margin by
     category, by segment, by market and by month, in one result.
 
-    Each line is fanned out to its four slices, pre-aggregated per slice and
+    Each row is fanned out to its four slices, pre-aggregated per slice and
     order (one customer per order), and then rolled up per slice.
     """
     slices = F.array(
@@ -87,14 +87,12 @@ def profitability_slices(view: DataFrame) -> DataFrame:
         F.struct(F.lit("market").alias("slice_type"), F.col("market").alias("slice_value")),
         F.struct(F.lit("month").alias("slice_type"), F.date_format("order_date", "yyyy-MM").alias("slice_value")),
     )
-    fanned = view.select(
-        F.inline(slices), "order_key", "customer_key", "sales", "order_profit_per_order"
-    )
+    fanned = rows.select(F.inline(slices), "order_key", "customer_key", "revenue", "profit")
     per_order = fanned.groupBy("slice_type", "slice_value", "order_key", "customer_key").agg(
-        F.sum("sales").alias("sales"), F.sum("order_profit_per_order").alias("profit")
+        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
     )
     agg = per_order.groupBy("slice_type", "slice_value").agg(
-        F.sum("sales").alias("revenue"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.count("order_key").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
         F.sum("profit").alias("profit"),
@@ -109,14 +107,14 @@ def profitability_slices(view: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_market(view: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_market(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per market with HyperLogLog++ sketches.
 
     Sketches merge on the map side, so the estimate costs one small shuffle
     whatever the number of customers. ``rsd`` is the relative standard
     deviation; the default keeps estimates well within 5%.
     """
-    return view.groupBy("market").agg(
+    return rows.groupBy("market").agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers_estimate")
     )
 
