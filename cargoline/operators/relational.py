@@ -53,7 +53,9 @@ def lookup(
     column keeps null dimension attributes; columns in ``null_safe`` match
     null to null. A row matching several dimension rows is repeated once per
     match. Null-keyed rows get a spread value in an extra join column so they
-    do not pile up in one shuffle partition; pass ``spread_nulls=False``
+    do not pile up in one shuffle partition (the value only places rows that
+    can match nothing, so any placement is correct and no extra column has
+    to be read to compute it); pass ``spread_nulls=False``
     when ``df`` holds at most a few null keys (for example one row per key),
     which keeps its existing partitioning usable by the join.
     """
@@ -69,8 +71,7 @@ def lookup(
     left = df
     if plain and spread_nulls:
         spread = F.when(
-            _any_null(plain),
-            F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD)) + 1,
+            _any_null(plain), F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1
         ).otherwise(F.lit(0))
         left = df.withColumn("__spread", spread)
         d = d.withColumn("__spread_d", F.lit(0))

@@ -71,9 +71,15 @@ class TableStore:
         The first run writes every candidate. Null keys never equal a stored
         key, so they are appended as new, the way ``NOT IN`` over hashed keys
         treats them. Rerunning with the same candidates adds nothing.
+
+        The stored keys are first reduced to those among the candidates' keys
+        (a semi join whose small side Spark can broadcast), so a refresh with
+        few candidates scans the stored key column without shuffling it.
         """
         if not self.exists(name):
             return self.overwrite(name, candidates)
-        existing = self.read(name).select(*keys)
-        fresh = candidates.join(existing, list(keys), "left_anti")
+        keys = list(keys)
+        wanted = candidates.select(*keys).distinct()
+        present = self.read(name).select(*keys).join(wanted, keys, "left_semi")
+        fresh = candidates.join(present, keys, "left_anti")
         return self.append(name, fresh.select(*candidates.columns))
