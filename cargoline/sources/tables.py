@@ -1,18 +1,23 @@
-"""A folder of named Parquet tables: the layers of the warehouse.
-
-Each table is a directory of Parquet files. Overwrites that read the table
-they replace first cut lineage with a reliable checkpoint, so the old files
-are never deleted while a task still needs them.
+"""A folder of named, versioned Parquet tables: the layers of the warehouse.
+
+Each table is a directory holding numbered versions (``v000001``, ...). A
+full overwrite writes the next version and readers switch to it once the
+write has committed (``_SUCCESS`` present), so a job may rebuild a table from
+its own current version without copying it first, and a failed write leaves
+the previous version in place. Appends add files to the current version.
+Older versions are kept for inspection and rollback.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_PREFIX = "v"
+_DIGITS = 6
+
 
 class TableStore:
     """Named Parquet tables under one root folder."""
@@ -21,18 +26,37 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _fs_path(self, path: str):
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, p
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _versions(self, name: str) -> list[int]:
+        """Committed versions of a table, oldest first."""
+        fs, p = self._fs(f"{self.root}/{name}")
+        if not fs.exists(p):
+            return []
+        out = []
+        for status in fs.listStatus(p):
+            leaf = status.getPath().getName()
+            if status.isDirectory() and leaf.startswith(_PREFIX) and leaf[len(_PREFIX):].isdigit():
+                sfs, success = self._fs(f"{status.getPath().toString()}/_SUCCESS")
+                if sfs.exists(success):
+                    out.append(int(leaf[len(_PREFIX):]))
+        return sorted(out)
+
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/{_PREFIX}{version:0{_DIGITS}d}"
+
+    def path(self, name: str) -> str:
+        """The folder of the table's current version."""
+        versions = self._versions(name)
+        if not versions:
+            raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        return self._version_path(name, versions[-1])
 
     def exists(self, name: str) -> bool:
-        fs, p = self._fs_path(self.path(name) + "/_SUCCESS")
-        return bool(fs.exists(p))
+        return bool(self._versions(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -42,28 +66,23 @@ class TableStore:
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
-    @staticmethod
-    def _bare(path: str) -> str:
-        return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
-
-    def _reads_own_path(self, df: DataFrame, name: str) -> bool:
-        prefix = self._bare(self.path(name)) + "/"
-        return any(self._bare(f).startswith(prefix) for f in df.inputFiles())
-
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's rows and schema; returns the table read back."""
-        if self.exists(name) and self._reads_own_path(df, name):
-            df = df.checkpoint(eager=True)
+        """Replace the table's rows and schema with a new version; returns it."""
+        versions = self._versions(name)
+        target = self._version_path(name, (versions[-1] + 1) if versions else 1)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(self.path(name))
-        return self.read(name)
+        w.parquet(target)
+        return self.spark.read.parquet(target)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the table, creating it when absent; returns the table."""
-        df.write.mode("append").parquet(self.path(name))
-        return self.read(name)
+        """Add rows to the current version, creating the table when absent."""
+        if not self.exists(name):
+            return self.overwrite(name, df)
+        target = self.path(name)
+        df.write.mode("append").parquet(target)
+        return self.spark.read.parquet(target)
 
     def insert_new_keys(self, name: str, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the candidate rows whose key the table lacks.
