@@ -9,6 +9,7 @@ table or appending only rows whose key the table lacks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
@@ -110,12 +111,27 @@ def write_mart(store: TableStore, name: str, rows: DataFrame, incremental: bool)
     return store.overwrite(name, rows)
 
 
+# Concurrent mart writes within one dependency level. Independent builds of
+# small dimensions do not fill a cluster on their own; running a few at once
+# keeps executors busy. Levels still run in order: dimensions, then facts.
+DEFAULT_PARALLELISM = 4
+
+
+def _run_level(jobs: dict[str, Callable[[], DataFrame]], parallelism: int) -> dict[str, DataFrame]:
+    if parallelism <= 1 or len(jobs) <= 1:
+        return {name: job() for name, job in jobs.items()}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def refresh_marts(
     store: TableStore,
     stg: DataFrame,
     incremental: bool = True,
     names: list[str] | None = None,
     calendar: DataFrame | None = None,
+    parallelism: int = DEFAULT_PARALLELISM,
 ) -> dict[str, DataFrame]:
     """Write the marts from ``stg`` into ``store``, dimensions before facts.
 
@@ -123,25 +139,46 @@ def refresh_marts(
     resolves new lines against members written by earlier runs as well.
     ``calendar`` replaces the calendar built from ``stg`` when given, for
     runs whose ``stg`` holds only the changed rows. Rerunning with unchanged
-    staging adds nothing.
+    staging adds nothing. Marts of one level are written ``parallelism`` at
+    a time; a failure in any of them fails the refresh before the next level.
     """
     wanted = MART_NAMES if names is None else names
-    out: dict[str, DataFrame] = {}
-    for name, build in DIMENSION_BUILDERS.items():
-        if name in wanted:
-            rows = calendar if (name == "dim_date" and calendar is not None) else build(stg)
-            out[name] = write_mart(store, name, rows, incremental)
-    if "fact_order_item" in wanted:
+
+    def dimension(name: str) -> Callable[[], DataFrame]:
+        def job() -> DataFrame:
+            if name == "dim_date" and calendar is not None:
+                rows = calendar
+            else:
+                rows = DIMENSION_BUILDERS[name](stg)
+            return write_mart(store, name, rows, incremental)
+
+        return job
+
+    def order_items() -> DataFrame:
         rows = FX.fact_order_item(stg, store.read("dim_product"))
-        out["fact_order_item"] = write_mart(store, "fact_order_item", rows, incremental)
-    if "fact_shipping_performance" in wanted:
-        rows = FX.fact_shipping_performance(stg)
-        out["fact_shipping_performance"] = write_mart(store, "fact_shipping_performance", rows, incremental)
-    if "fact_inventory_movement" in wanted:
+        return write_mart(store, "fact_order_item", rows, incremental)
+
+    def shipping() -> DataFrame:
+        return write_mart(store, "fact_shipping_performance", FX.fact_shipping_performance(stg), incremental)
+
+    def movements() -> DataFrame:
         rows = FX.fact_inventory_movement(
             stg, store.read("fact_order_item"), store.read("dim_product"), store.read("dim_warehouse")
         )
-        out["fact_inventory_movement"] = write_mart(store, "fact_inventory_movement", rows, incremental)
+        return write_mart(store, "fact_inventory_movement", rows, incremental)
+
+    levels: list[dict[str, Callable[[], DataFrame]]] = [
+        {name: dimension(name) for name in DIMENSION_BUILDERS if name in wanted},
+        {
+            name: job
+            for name, job in (("fact_order_item", order_items), ("fact_shipping_performance", shipping))
+            if name in wanted
+        },
+        {"fact_inventory_movement": movements} if "fact_inventory_movement" in wanted else {},
+    ]
+    out: dict[str, DataFrame] = {}
+    for level in levels:
+        out.update(_run_level(level, parallelism))
     return out
 
 
