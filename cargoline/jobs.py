@@ -17,7 +17,15 @@ from cargoline.plans import quality as QA
 from cargoline.plans import refresh as RF
 from cargoline.plans import replication as REP
 from cargoline.plans import reports as R
-from cargoline.plans.model import DIMENSION_BUILDERS, STAGING_TABLE, LazyMarts, lazy_marts, refresh_marts, write_mart
+from cargoline.plans.model import (
+    DIMENSION_BUILDERS,
+    STAGING_TABLE,
+    LazyMarts,
+    lazy_marts,
+    refresh_marts,
+    stored_marts,
+    write_mart,
+)
 from cargoline.plans.staging import stage_raw
 from cargoline.sources import csv_feed as CSV
 from cargoline.sources import polls as POLL
@@ -192,20 +200,35 @@ def staging_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return QA.staging_quality_report(staged_feed(spark, folder))
 
 
+def built_marts(spark: SparkSession, folder: str, purpose: str) -> dict[str, DataFrame]:
+    """Build and store every mart from the order feed; the stored tables.
+
+    Checks run over stored marts, so each mart is computed once however many
+    assertions read it, and each assertion reads only its columns.
+    """
+    store = new_store(spark, purpose)
+    RF.initial_build(store, read_raw_feed(spark, table_path(folder, "order_feed")))
+    return stored_marts(store)
+
+
 def mart_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return QA.mart_quality_report(feed_marts(spark, folder))
+    """The 108 mart assertions over a build of the order feed."""
+    return QA.mart_quality_report(built_marts(spark, folder, "mart_quality_report"))
 
 
 def inventory_movement_quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    return QA.inventory_movement_quality(feed_marts(spark, folder))
+    """Key and relationship checks of the stock movement fact."""
+    return QA.inventory_movement_quality(built_marts(spark, folder, "inventory_movement_quality"))
 
 
 def unresolved_key_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return QA.unresolved_key_report(feed_marts(spark, folder))
+    """Rows per foreign key whose lookup found nothing."""
+    return QA.unresolved_key_report(built_marts(spark, folder, "unresolved_key_report"))
 
 
 def dimension_key_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return QA.dimension_key_collisions(feed_marts(spark, folder), list(DIMENSION_BUILDERS))
+    """Dimension keys held by more than one row."""
+    return QA.dimension_key_collisions(built_marts(spark, folder, "dimension_key_collisions"), list(DIMENSION_BUILDERS))
 
 
 # Facts ------------------------------------------------------------------------------

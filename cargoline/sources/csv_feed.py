@@ -124,26 +124,53 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def csv_load_by_name(spark: SparkSession, path: str) -> DataFrame:
+# Widest header the by-name loader reads; fields beyond it are ignored.
+MAX_FIELDS = 128
+
+
+def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFrame:
     """Load landed CSV files by header name and convert to the raw types.
 
-    Files are found recursively under ``path``; each file's first line is its
-    header, fields may be quoted and a backslash escapes a quote. Columns are
-    bound by name, exactly as spelled in the header; a raw column missing
-    from the files is null, and extra columns are dropped. Text that does not
-    convert to its column's type becomes null.
+    Files are found recursively under ``path``; fields may be quoted and a
+    backslash escapes a quote. Each file's first line is its own header, so
+    files listing their columns in different orders all bind correctly; a
+    raw column missing from a file is null, extra columns are dropped, and
+    text that does not convert to its column's type becomes null.
+
+    Spark's CSV reader parses every line once, in parallel over all files
+    and splits; each row is tagged with its file, the offset of the split it
+    came from and a sequence number that increases in reading order, and the
+    tagged rows are written once to ``work_folder``. A file's header is the
+    first row of its split at offset 0, found with one aggregate; data rows
+    meet their header in a join on the file, so no file is ever held whole.
     """
-    text = (
-        spark.read.option("header", "true")
+    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FIELDS)])
+    read = (
+        spark.read.schema(fields)
+        .option("header", "false")
         .option("recursiveFileLookup", "true")
         .option("escape", "\\")
-        .option("inferSchema", "false")
-        .option("enforceSchema", "false")
+        .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    present = set(text.columns)
+    tagged = read.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+    )
+    tagged.write.mode("overwrite").parquet(work_folder)
+    rows = spark.read.parquet(work_folder)
+    headers = (
+        rows.where(F.col("block_start") == 0)
+        .groupBy("file")
+        .agg(F.min_by(F.struct("seq", "fields"), "seq").alias("h"))
+        .select("file", F.col("h.seq").alias("header_seq"), F.col("h.fields").alias("names"))
+    )
+    data = rows.join(headers, "file").where(F.col("seq") != F.col("header_seq"))
     cols = []
     for n, dt in RAW_COLUMNS:
-        c = _null_tokens(F.col(f"`{n}`")) if n in present else F.lit(None).cast("string")
-        cols.append(_typed(c, dt).alias(n))
-    return text.select(*cols)
+        pos = F.array_position(F.col("names"), F.lit(n))
+        text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+        cols.append(_typed(_null_tokens(text), dt).alias(n))
+    return data.select(*cols)
