@@ -174,3 +174,55 @@ def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFr
         text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
         cols.append(_typed(_null_tokens(text), dt).alias(n))
     return data.select(*cols)
+
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write raw rows as headed CSV files in raw column order.
+
+    Text is double-quoted when needed with quotes doubled inside; nulls are
+    empty fields; leading and trailing spaces are kept. One file is written
+    per partition.
+    """
+    (
+        df.select(*RAW_NAMES)
+        .write.mode("overwrite")
+        .option("header", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
+def typed_from_text(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed raw columns plus ``rejected`` from 64 text columns in raw order
+    (and a ``__corrupt`` column marking lines with a wrong field count)."""
+    keep = keep or []
+    texts = {n: _null_tokens(F.col(f"`{n}`")) for n in RAW_NAMES}
+    typed = {n: _typed(texts[n], dt) for n, dt in RAW_COLUMNS}
+    misfit = [texts[n].isNotNull() & typed[n].isNull() for n, dt in RAW_COLUMNS if not isinstance(dt, T.StringType)]
+    bad = F.col("__corrupt").isNotNull() | reduce(lambda a, b: a | b, misfit)
+    return text.select(*keep, *[typed[n].alias(n) for n in RAW_NAMES], bad.alias("rejected"))
+
+
+def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed CSV files under ``path`` as a stream of text rows bound
+    by position (each file's header line skipped), with their file name."""
+    schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in RAW_NAMES] + [T.StructField("__corrupt", T.StringType())]
+    )
+    r = (
+        spark.readStream.schema(schema)
+        .option("header", "true")
+        .option("recursiveFileLookup", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "__corrupt")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.csv(path).select("*", F.col("_metadata.file_path").alias("file_name"))

@@ -17,6 +17,7 @@ from cargoline.plans.model import refresh_marts
 from cargoline.plans.refresh import RAW_TABLE, merge_into_staging
 from cargoline.plans.staging import stage_raw
 from cargoline.schemas import RAW_NAMES
+from cargoline.sources.csv_feed import typed_from_text
 from cargoline.sources.json_feed import decode_records, encode_record
 from cargoline.sources.tables import TableStore
 
@@ -125,6 +126,35 @@ def upsert_from_stream(messages: DataFrame, store: TableStore, checkpoint: str):
     )
 
 
+def load_files_stream(files: DataFrame, store: TableStore, checkpoint: str):
+    """Start a query that appends the rows of each newly landed CSV file to
+    the stored raw table; malformed lines go to a rejects table. A replayed
+    batch replaces its own rejects and its rows in a per-batch folder, so
+    nothing is appended twice."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = typed_from_text(batch, keep=["file_name"])
+        path = f"{store.root}/landed_files/batch={batch_id}"
+        out = typed.select(
+            "file_name",
+            *RAW_NAMES,
+            F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LANDED)).alias("outcome"),
+        )
+        out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+    return (
+        files.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def landed_files(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Raw rows appended from landed files so far (every batch folder)."""
+    rows = spark.read.parquet(f"{store.root}/landed_files")
+    return rows.where(F.col("outcome") == LANDED).select(*RAW_NAMES)
+
+
 def publish(df: DataFrame, fmt: str, path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Publish rows as unkeyed UTF-8 JSON messages with all raw fields.
 

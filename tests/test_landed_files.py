@@ -8,9 +8,11 @@ import os
 from pyspark.sql import functions as F
 
 from cargoline.plans import refresh as RF
-from cargoline.schemas import RAW_NAMES
-from cargoline.sources.csv_feed import csv_load_by_name, read_lines
+from cargoline.schemas import RAW_NAMES, RAW_SCHEMA
+from cargoline.sources.csv_feed import csv_export, csv_load_by_name, read_lines, stream_landed_files
+from cargoline.sources.mapping import copy_mapped
 from cargoline.sources.tables import TableStore
+from cargoline.streaming.messages import landed_files, load_files_stream
 
 
 def _write(path, lines):
@@ -57,3 +59,27 @@ def test_medallion_refresh_upserts_by_item_id(spark, small_dir, tmp_path):
     # Loading the same files again changes no table.
     again = {r.table_name: r.rows for r in RF.medallion_refresh(store, bronze).collect()}
     assert again == counts
+
+
+def test_csv_export_round_trips_through_positional_load(spark, tiny_dir, tmp_path):
+    src = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(tiny_dir, "order_updates.parquet"))
+    csv_export(src, str(tmp_path / "out"))
+    files = stream_landed_files(spark, str(tmp_path / "out"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    load_files_stream(files, store, str(tmp_path / "ck")).awaitTermination()
+    back = landed_files(spark, store)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    # A restart over the same files adds nothing.
+    load_files_stream(stream_landed_files(spark, str(tmp_path / "out")), store, str(tmp_path / "ck")).awaitTermination()
+    assert landed_files(spark, store).count() == src.count()
+
+
+def test_copy_mapped_to_second_warehouse_layout(spark):
+    df = spark.createDataFrame(
+        [tuple(None for _ in RAW_NAMES)], RAW_SCHEMA
+    ).withColumn("Order_Zipcode", F.lit(12345).cast("long")).withColumn("Order_Item_Id", F.lit(3_000_000_000).cast("long"))
+    df = df.withColumn("Product_Description", F.lit("x" * 9000)).withColumn("Order_Date", F.lit("1/2/2024 3:04"))
+    row = copy_mapped(df).first().asDict()
+    assert row["Order_Zipcode"] == "12345" and row["Order_Item_Id"] is None
+    assert len(row["Product_Description"]) == 8000 and row["order_date"] == "1/2/2024 3:04"
+    assert "Order_Date" not in row
