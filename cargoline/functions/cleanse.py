@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 # The corrupted sequence that replaces accented letters in order geography text.
 MOJIBAKE = "ï؟½"
 
-# Corrupted order-country names and their repairs, exactly as the source system
-# maps them (43 pairs). Names not listed keep their trimmed value.
+# Corrupted order-country names and their repairs (43 pairs), matched exactly
+# after trimming. Names not listed keep their trimmed value, corrupted or not.
 ORDER_COUNTRY_REPAIRS: dict[str, str] = {
     "Panamï؟½": "Panama",
     "Mï؟½xico": "Mexico",

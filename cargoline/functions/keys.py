@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The text that stands for a null key part, so keys agree with those built by
+# other tools of the same warehouse.
 NULL_PART = "_dbt_utils_surrogate_key_null_"
 
 

@@ -49,6 +49,7 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """A small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd sample next to the scale folders")
+    return path
