@@ -20,22 +20,39 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
+def row_differences(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Rows whose count differs between two tables, compared as multisets.
+
+    Both tables are tagged (+1 for ``new``, -1 for ``old``), unioned and
+    grouped by every column once, so the comparison costs one shuffle with
+    map-side combining; nulls equal nulls. ``__diff`` > 0 counts copies only
+    in ``new``, < 0 copies only in ``old``.
+    """
+    cols = new.columns
+    tagged = new.select(*cols, F.lit(1).alias("__tag")).unionByName(old.select(*cols, F.lit(-1).alias("__tag")))
+    return tagged.groupBy(*cols).agg(F.sum("__tag").alias("__diff")).where(F.col("__diff") != 0)
+
+
 def mirror(source: TableStore, replica: TableStore, names: list[str] | None = None) -> DataFrame:
     """Overwrite each replica table with its source mart and compare them.
 
     One row per mart: source and replica row counts, source rows missing from
-    the replica and replica rows not in the source.
+    the replica and replica rows not in the source, counted as multisets.
     """
     rows = []
     for name in names or MART_NAMES:
         src = source.read(name)
         rep = replica.overwrite(name, src)
-        stats = _count(src, "source_rows").select(
+        diff = row_differences(src, rep).agg(
+            F.coalesce(F.sum(F.when(F.col("__diff") > 0, F.col("__diff"))), F.lit(0)).alias("missing_rows"),
+            F.coalesce(F.sum(F.when(F.col("__diff") < 0, -F.col("__diff"))), F.lit(0)).alias("extra_rows"),
+        )
+        stats = diff.select(
             F.lit(name).alias("table_name"),
-            "source_rows",
+            _count(src, "n").scalar().alias("source_rows"),
             _count(rep, "n").scalar().alias("replica_rows"),
-            _count(src.exceptAll(rep), "n").scalar().alias("missing_rows"),
-            _count(rep.exceptAll(src), "n").scalar().alias("extra_rows"),
+            F.col("missing_rows").cast("long"),
+            F.col("extra_rows").cast("long"),
         )
         rows.append(stats)
     return Q.union_all(rows)
@@ -44,9 +61,8 @@ def mirror(source: TableStore, replica: TableStore, names: list[str] | None = No
 def changed_keys(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """Keys of ``new`` whose rows differ from ``old``'s rows for that key,
     compared as multisets, so shared keys and repeated rows are handled."""
-    added = new.exceptAll(old).select(key)
-    dropped = old.exceptAll(new).select(key).join(new.select(key), key, "left_semi")
-    return added.unionByName(dropped).distinct()
+    differing = row_differences(new, old).select(key).distinct()
+    return differing.join(new.select(key), key, "left_semi")
 
 
 def sync_changes(new: DataFrame, replica: TableStore, name: str, key: str) -> DataFrame:
