@@ -141,5 +141,5 @@ def test_stream_refresh_equals_rule_on_final_raw_and_replays_add_nothing(spark,
 def test_row_differences_counts_multisets_with_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "b"), (3, "c")], "k int, v string")
     b = spark.createDataFrame([(1, None), (2, "b"), (2, "b"), (4, "d")], "k int, v string")
-    diff = {(r.k, r.v): r.__diff for r in REP.row_differences(a, b).collect()}
+    diff = {(r["k"], r["v"]): r["__diff"] for r in REP.row_differences(a, b).collect()}
     assert diff == {(1, None): 1, (2, "b"): -1, (3, "c"): 1, (4, "d"): -1}
