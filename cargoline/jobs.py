@@ -53,17 +53,14 @@ def new_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, purpose))
 
 
-def stored_staging(spark: SparkSession, folder: str, purpose: str) -> DataFrame:
-    """Staging of the order feed written once to a run folder and read back,
-    so every mart reads only the columns it needs from one cleaned copy."""
-    store = new_store(spark, purpose)
-    return store.overwrite(STAGING_TABLE, staged_feed(spark, folder))
-
+def feed_marts(spark: SparkSession, folder: str) -> LazyMarts:
+    """The 17 marts of a full build over the order feed, unevaluated.
 
-def feed_marts(spark: SparkSession, folder: str, purpose: str = "marts") -> LazyMarts:
-    """The 17 marts of a full build over the order feed, unevaluated, over
-    a stored staging table."""
-    return lazy_marts(stored_staging(spark, folder, purpose))
+    Staging is not written first: each mart's branch of the plan scans only
+    the raw columns it needs and cleans only those, which reads less than
+    writing and re-reading all 57 staging columns would.
+    """
+    return lazy_marts(staged_feed(spark, folder))
 
 
 def feed_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def test_dimension_reads_only_its_columns(spark, tiny_dir):
     marts = jobs.feed_marts(spark, tiny_dir)
     plan = marts["dim_category"]._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", marts["dim_category"]._jdf.queryExecution().simpleString())
-    assert schemas and all(s == "struct<category_name:string>" for s in schemas), (schemas, plan)
+    assert schemas and all(s.lower() == "struct<category_name:string>" for s in schemas), (schemas, plan)
 
 
 def test_no_window_over_a_whole_table(spark, tiny_dir):
