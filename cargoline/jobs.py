@@ -234,8 +234,7 @@ def dimension_key_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
 def _facts_job(name: str, needs: list[str]):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         store = new_store(spark, name)
-        stg = store.overwrite(STAGING_TABLE, staged_feed(spark, folder))
-        return refresh_marts(store, stg, incremental=True, names=needs + [name])[name]
+        return refresh_marts(store, staged_feed(spark, folder), incremental=True, names=needs + [name])[name]
 
     job.__name__ = f"{name}_job"
     job.__doc__ = f"Build ``{name}`` and the marts it looks up from the order feed, and write them."
