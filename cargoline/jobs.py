@@ -19,7 +19,6 @@ from cargoline.plans import replication as REP
 from cargoline.plans import reports as R
 from cargoline.plans.model import (
     DIMENSION_BUILDERS,
-    STAGING_TABLE,
     LazyMarts,
     lazy_marts,
     refresh_marts,
