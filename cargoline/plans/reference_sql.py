@@ -427,3 +427,15 @@ def full_build_sql(staging_query: str, mart: str) -> str:
     """Reference SQL of one mart (or ``star_view``) built in full from the
     staging rows that ``staging_query`` returns."""
     return _marts_ctes(staging_query) + f"select * from {mart}"
+
+
+def fact_order_item_sql(staging_query: str, products_query: str) -> str:
+    """Reference SQL of the order-item fact over given staging rows and a
+    given product dimension (for example the stored, refreshed one)."""
+    return f"""with stg as ({staging_query}), dim_product as ({products_query})
+select {_sk('s.order_item_id')} as order_item_key, s.order_item_id,
+  case when s.order_id is not null then {_sk('s.order_id')} end as order_key, p.product_key,
+  s.product_price, s.sales, s.sales_per_customer, s.order_item_quantity, s.order_item_product_price, s.order_item_discount,
+  s.order_item_discount_rate, s.order_item_total, s.order_item_profit_ratio, s.order_profit_per_order, s.benefit_per_order
+from stg s left join dim_product p on s.product_name = p.product_name and s.product_description = p.product_description
+  and s.product_image = p.product_image and s.product_status = p.product_status"""

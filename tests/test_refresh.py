@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cargoline import jobs
@@ -53,14 +54,18 @@ def test_merge_is_idempotent(spark, small_dir, tmp_path):
     assert store.read(RF.REJECTS_TABLE).where(F.col("order_item_id").isNotNull()).count() == 0
 
 
-def test_incremental_refresh_keeps_first_measures(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_incremental_refresh_keeps_first_measures(spark, request, sample, tmp_path):
+    small_dir = request.getfixturevalue(sample)
     store = TableStore(spark, str(tmp_path / "wh"))
     RF.initial_build(store, read_raw_feed(spark, table_path(small_dir, "order_feed")))
     f1 = store.read("fact_order_item").checkpoint(eager=True)
     marts = RF.incremental_refresh(store, read_raw_feed(spark, table_path(small_dir, "order_updates")))
     after = marts["fact_order_item"].checkpoint(eager=True)
-    staged = store.path("stg_supply_chain")
-    computed = duck(small_dir).execute(S.full_build_sql(_parquet(staged), "fact_order_item")).fetchall()
+    # Computed by the fact's rule over the merged staging, looking products
+    # up in the refreshed (stored) product dimension.
+    sql = S.fact_order_item_sql(_parquet(store.path("stg_supply_chain")), _parquet(store.path("dim_product")))
+    computed = duck(small_dir).execute(sql).fetchall()
     f1_keys = {r.order_item_key for r in f1.select("order_item_key").collect()}
     expected = [tuple(r) for r in f1.collect()] + [r for r in computed if r[0] not in f1_keys]
     assert_same_rows(after.collect(), expected, "incremental fact_order_item")
@@ -121,7 +126,9 @@ def test_change_sync_applies_inserts_and_updates_only(spark, tmp_path):
     assert got == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
-def test_stream_refresh_equals_rule_on_final_raw_and_replays_add_nothing(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
+def test_stream_refresh_equals_rule_on_final_raw_and_replays_add_nothing(spark, request, sample, tmp_path):
+    small_dir = request.getfixturevalue(sample)
     store = TableStore(spark, str(tmp_path / "wh"))
     store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(small_dir, "order_feed")))
     RF.initial_build(store, store.read(RF.RAW_TABLE))
@@ -143,3 +150,15 @@ def test_row_differences_counts_multisets_with_nulls(spark):
     b = spark.createDataFrame([(1, None), (2, "b"), (2, "b"), (4, "d")], "k int, v string")
     diff = {(r["k"], r["v"]): r["__diff"] for r in REP.row_differences(a, b).collect()}
     assert diff == {(1, None): 1, (2, "b"): -1, (3, "c"): 1, (4, "d"): -1}
+
+
+def test_table_versions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    assert not store.exists("t")
+    store.overwrite("t", spark.createDataFrame([(1,)], "k int"))
+    store.append("t", spark.createDataFrame([(2,)], "k int"))
+    # Rebuilding a table from its own current version writes the next one.
+    rebuilt = store.overwrite("t", store.read("t").where("k > 1"))
+    assert [r.k for r in rebuilt.collect()] == [2]
+    assert store.path("t").endswith("v000002")
+    assert sorted(r.k for r in store.insert_new_keys("t", spark.createDataFrame([(2,), (3,)], "k int"), ["k"]).collect()) == [2, 3]
