@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The corrupted sequence that replaces accented letters in order geography text.
 MOJIBAKE = "ï؟½"
@@ -59,70 +58,123 @@ ORDER_COUNTRY_REPAIRS: dict[str, str] = {
 
 NO_DESCRIPTION = "No description available"
 
+ORDER_TS_FORMAT = "M/d/yyyy H:mm"
+MOVEMENT_DATE_FORMAT = "M/d/yyyy"
+LENIENT_FORMATS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
+
+# Each rule is written once as Spark SQL text over a column name; the public
+# functions wrap the text in one ``Column``. Building wide projections from
+# text keeps plan construction to a single call per column (or one call for
+# a whole ``selectExpr``), which matters when the driver talks to the JVM
+# over a gateway.
+
+
+def ident(name: str) -> str:
+    """A column name as a quoted SQL identifier (dots select struct fields)."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def literal(text: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def trim_sql(name: str) -> str:
+    return f"trim({ident(name)})"
+
+
+def standardize_country_sql(name: str) -> str:
+    t = trim_sql(name)
+    return f"case when upper({t}) = 'EE. UU.' then 'United States' else {t} end"
+
+
+def null_if_digits_sql(name: str, null_empty: bool = False) -> str:
+    c = ident(name)
+    bad = f"{c} rlike {literal(r'\A[0-9]+\z')}"
+    if null_empty:
+        bad = f"({bad} or {c} = '')"
+    return f"case when {bad} then null else trim({c}) end"
+
+
+def repair_mojibake_sql(name: str) -> str:
+    return f"replace(replace({trim_sql(name)}, {literal(MOJIBAKE)}, 'ã'), '?', '@')"
+
 
-def trim_spaces(c: Column) -> Column:
+def repair_country_sql(name: str, repairs: dict[str, str] | None = None) -> str:
+    pairs = ORDER_COUNTRY_REPAIRS if repairs is None else repairs
+    lookup = "map(" + ", ".join(f"{literal(k)}, {literal(v)}" for k, v in pairs.items()) + ")"
+    t = trim_sql(name)
+    return f"coalesce(try_element_at({lookup}, {t}), {t})"
+
+
+def default_text_sql(name: str, default: str = NO_DESCRIPTION) -> str:
+    return f"coalesce({trim_sql(name)}, {literal(default)})"
+
+
+def decimal_or_zero_sql(name: str, scale: int = 2) -> str:
+    dt = f"decimal(18,{scale})"
+    return f"coalesce(cast({ident(name)} as {dt}), cast(0 as {dt}))"
+
+
+def parse_date_strict_sql(name: str, fmt: str, what: str) -> str:
+    c = ident(name)
+    failure = f"case when {c} is not null then raise_error(concat({literal('unparseable ' + what + ': ')}, {c})) end"
+    return f"coalesce(cast(try_to_timestamp({c}, {literal(fmt)}) as date), cast({failure} as date))"
+
+
+def parse_date_lenient_sql(name: str) -> str:
+    c = ident(name)
+    parts = ", ".join(f"try_to_timestamp({c}, {literal(f)})" for f in LENIENT_FORMATS)
+    return f"cast(coalesce({parts}) as date)"
+
+
+def trim_spaces(name: str) -> Column:
     """Remove leading and trailing U+0020 spaces; tabs and other blanks stay."""
-    return F.trim(c)
+    return F.expr(trim_sql(name))
 
 
-def standardize_country(c: Column) -> Column:
+def standardize_country(name: str) -> Column:
     """Spell every variant of ``EE. UU.`` as ``United States``; trim the rest."""
-    t = F.trim(c)
-    return F.when(F.upper(t) == F.lit("EE. UU."), F.lit("United States")).otherwise(t)
+    return F.expr(standardize_country_sql(name))
 
 
-def null_if_digits(c: Column, null_empty: bool = False) -> Column:
+def null_if_digits(name: str, null_empty: bool = False) -> Column:
     """Null a value made only of ASCII digits, else trim it.
 
     The test runs on the untrimmed value, so ``' 123 '`` survives as ``'123'``.
     With ``null_empty`` the empty string is nulled as well.
     """
-    bad = c.rlike(r"\A[0-9]+\z")
-    if null_empty:
-        bad = bad | (c == F.lit(""))
-    return F.when(~bad, F.trim(c))
+    return F.expr(null_if_digits_sql(name, null_empty))
 
 
-def repair_mojibake(c: Column) -> Column:
+def repair_mojibake(name: str) -> Column:
     """Trim, turn the corrupted sequence into ``ã`` and then ``?`` into ``@``."""
-    fixed = F.replace(F.trim(c), F.lit(MOJIBAKE), F.lit("ã"))
-    return F.replace(fixed, F.lit("?"), F.lit("@"))
+    return F.expr(repair_mojibake_sql(name))
 
 
-def repair_country(c: Column, repairs: dict[str, str] | None = None) -> Column:
+def repair_country(name: str, repairs: dict[str, str] | None = None) -> Column:
     """Map a trimmed corrupted country name to its repair; others pass through."""
-    pairs = ORDER_COUNTRY_REPAIRS if repairs is None else repairs
-    lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-    t = F.trim(c)
-    return F.coalesce(F.try_element_at(lookup, t), t)
+    return F.expr(repair_country_sql(name, repairs))
 
 
-def default_text(c: Column, default: str = NO_DESCRIPTION) -> Column:
+def default_text(name: str, default: str = NO_DESCRIPTION) -> Column:
     """Trim, and replace null with a default; a blank value stays empty."""
-    return F.coalesce(F.trim(c), F.lit(default))
+    return F.expr(default_text_sql(name, default))
 
 
-def decimal_or_zero(c: Column, scale: int = 2) -> Column:
+def decimal_or_zero(name: str, scale: int = 2) -> Column:
     """Cast to ``decimal(18, scale)``, rounding half-up; null becomes zero.
 
     Doubles convert through their shortest decimal text; overflow raises.
     """
-    dt = T.DecimalType(18, scale)
-    return F.coalesce(c.cast(dt), F.lit(0).cast(dt))
-
-
-ORDER_TS_FORMAT = "M/d/yyyy H:mm"
-MOVEMENT_DATE_FORMAT = "M/d/yyyy"
-LENIENT_FORMATS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
+    return F.expr(decimal_or_zero_sql(name, scale))
 
 
-def parse_date_strict(c: Column, fmt: str, what: str) -> Column:
+def parse_date_strict(name: str, fmt: str, what: str) -> Column:
     """Parse text to a date with one pattern; unparseable text fails the job."""
-    parsed = F.try_to_timestamp(c, F.lit(fmt)).cast("date")
-    failure = F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: "), c)))
-    return F.coalesce(parsed, failure.cast("date"))
+    return F.expr(parse_date_strict_sql(name, fmt, what))
 
 
-def parse_date_lenient(c: Column) -> Column:
+def parse_date_lenient(name: str) -> Column:
     """Parse ``M/d/yyyy`` with an optional ``H:mm`` or ``H:mm:ss``; bad text gives null."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in LENIENT_FORMATS]).cast("date")
+    return F.expr(parse_date_lenient_sql(name))

@@ -51,5 +51,7 @@ def key_if_present(*parts: str | Column, required: tuple[str | Column, ...] | No
 
 def date_key(c: str | Column) -> Column:
     """The date as the integer ``yyyyMMdd``; null for a null date."""
-    d = _col(c)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    if isinstance(c, str):
+        d = _sql_name(c)
+        return F.expr(f"cast(year({d}) * 10000 + month({d}) * 100 + day({d}) as int)")
+    return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")

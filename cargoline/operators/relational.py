@@ -8,9 +8,7 @@ map side before the shuffle and a hot key costs one row per map task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows whose lookup key holds a null can never match; they are spread over this
@@ -18,8 +16,8 @@ from pyspark.sql import functions as F
 NULL_KEY_SPREAD = 4096
 
 
-def _any_null(cols: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -30,14 +28,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    sort_fields: list[Column] = []
+    sort_fields = []
     for i, c in enumerate(order_by):
-        sort_fields += [F.col(c).isNull().alias(f"__null{i}"), F.col(c).alias(f"__ord{i}")]
-    packed = F.struct(*sort_fields, *[F.col(c) for c in rest])
-    picked = df.groupBy(*keys).agg(F.min(packed).alias("__row"))
-    return picked.select(*[F.col(c) for c in keys], *[F.col(f"__row.{c}").alias(c) for c in rest]).select(
-        *df.columns
-    )
+        sort_fields += [f"{_q(c)} is null as __null{i}", f"{_q(c)} as __ord{i}"]
+    packed = "struct(" + ", ".join(sort_fields + [_q(c) for c in rest]) + ")"
+    picked = df.groupBy(*keys).agg(F.expr(f"min({packed})").alias("__row"))
+    return picked.selectExpr(*[_q(c) if c in keys else f"__row.{_q(c)} as {_q(c)}" for c in df.columns])
 
 
 def lookup(
@@ -55,30 +51,29 @@ def lookup(
     match. Null-keyed rows get a spread value in an extra join column so they
     do not pile up in one shuffle partition (the value only places rows that
     can match nothing, so any placement is correct and no extra column has
-    to be read to compute it); pass ``spread_nulls=False``
-    when ``df`` holds at most a few null keys (for example one row per key),
-    which keeps its existing partitioning usable by the join.
+    to be read to compute it); pass ``spread_nulls=False`` when ``df`` holds
+    at most a few null keys (for example one row per key), which keeps its
+    existing partitioning usable by the join.
     """
     on = list(on)
     plain = [c for c in on if c not in null_safe]
-    d = dim.select(*[F.col(c).alias(f"__k_{c}") for c in on], *[c for c in dim.columns if c not in on])
-    cond = []
-    for c in on:
-        if c in null_safe:
-            cond.append(F.col(c).eqNullSafe(F.col(f"__k_{c}")))
-        else:
-            cond.append(F.col(c) == F.col(f"__k_{c}"))
+    rest = [c for c in dim.columns if c not in on]
+    spread = bool(plain) and spread_nulls
+    d_cols = [f"{_q(c)} as {_q('__k_' + c)}" for c in on] + [_q(c) for c in rest]
+    conds = [
+        f"{_q(c)} <=> {_q('__k_' + c)}" if c in null_safe else f"{_q(c)} = {_q('__k_' + c)}" for c in on
+    ]
     left = df
-    if plain and spread_nulls:
-        spread = F.when(
-            _any_null(plain), F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1
-        ).otherwise(F.lit(0))
-        left = df.withColumn("__spread", spread)
-        d = d.withColumn("__spread_d", F.lit(0))
-        cond.append(F.col("__spread") == F.col("__spread_d"))
-    joined = left.join(d, reduce(lambda a, b: a & b, cond), "left")
-    drop = [f"__k_{c}" for c in on] + (["__spread", "__spread_d"] if plain and spread_nulls else [])
-    return joined.drop(*drop)
+    if spread:
+        any_null = " or ".join(f"{_q(c)} is null" for c in plain)
+        left = df.selectExpr(
+            "*",
+            f"case when {any_null} then pmod(monotonically_increasing_id(), {NULL_KEY_SPREAD}) + 1 else 0 end as __spread",
+        )
+        d_cols.append("0 as __spread_d")
+        conds.append("__spread = __spread_d")
+    joined = left.join(dim.selectExpr(*d_cols), F.expr(" and ".join(conds)), "left")
+    return joined.selectExpr(*[_q(c) for c in df.columns], *[_q(c) for c in rest])
 
 
 def upsert_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ from cargoline.plans.dimensions import dim_date
 
 def col_values(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
-    return [r[0] for r in df.select(expr(F.col("x")).alias("y")).collect()]
+    return [r[0] for r in df.select(expr("x").alias("y")).collect()]
 
 
 def test_country_standardized(spark):
