@@ -203,7 +203,7 @@ def built_marts(spark: SparkSession, folder: str, purpose: str) -> dict[str, Dat
     assertions read it, and each assertion reads only its columns.
     """
     store = new_store(spark, purpose)
-    RF.initial_build(store, read_raw_feed(spark, table_path(folder, "order_feed")))
+    refresh_marts(store, staged_feed(spark, folder), incremental=False)
     return stored_marts(store)
 
 
