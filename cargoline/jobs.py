@@ -404,3 +404,9 @@ def stream_upsert_raw_job(spark: SparkSession, folder: str) -> DataFrame:
     messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
     SM.upsert_from_stream(messages, store, f"{store.root}/_checkpoint").awaitTermination()
     return store.read(RF.RAW_TABLE)
+
+
+def headline_kpis_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every headline measure (lines, revenue, delivery shares, order value,
+    profit per order, revenue per customer) per market."""
+    return R.kpis_by(feed_orders(spark, folder), ["market"])

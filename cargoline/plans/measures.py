@@ -213,3 +213,10 @@ def delivery_shares() -> list[Column]:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double; null when the denominator is zero or null."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def register_star_view(marts: Marts, name: str = "star_view") -> DataFrame:
+    """Expose the star view to SQL as a temporary view; returns it."""
+    view = star_view(marts)
+    view.createOrReplaceTempView(name)
+    return view

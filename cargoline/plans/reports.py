@@ -190,3 +190,46 @@ def regional_late_rates(marts: dict[str, DataFrame]) -> DataFrame:
     return s.groupBy("market", "order_region").agg(
         F.count(F.lit(1)).alias("orders"), F.avg("late_delivery_risk").cast("double").alias("late_rate")
     )
+
+
+def kpis_by(rows: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Every headline measure per slice ``by`` (one row when empty).
+
+    Lines, revenue, on-time-in-full, on-time and cancelled shares, revenue
+    per line, average order value, average summed profit per order and
+    revenue per customer present in the slice. Rows are first combined per
+    slice and order (one customer per order), so distinct orders and
+    customers come from a small second aggregation.
+    """
+    by = list(by)
+    per_order = rows.groupBy(*by, "order_key", "customer_key").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit"),
+        F.sum(F.when(M.is_on_time() & M.is_in_full(), F.col("lines"))).alias("otif_lines"),
+        F.sum(F.when(M.is_on_time(), F.col("lines"))).alias("otd_lines"),
+        F.sum(F.when(M.is_cancelled(), F.col("lines"))).alias("cancelled_lines"),
+    )
+    grouped = per_order.groupBy(*by) if by else per_order.groupBy()
+    agg = grouped.agg(
+        F.sum("lines").cast("long").alias("total_orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(F.sum("otif_lines"), F.lit(0)).alias("otif_lines"),
+        F.coalesce(F.sum("otd_lines"), F.lit(0)).alias("otd_lines"),
+        F.coalesce(F.sum("cancelled_lines"), F.lit(0)).alias("cancelled_lines"),
+        F.count("order_key").alias("orders"),
+        F.avg(F.col("profit").cast("double")).alias("avg_profit_per_order"),
+        F.count_distinct("customer_key").alias("customers"),
+    )
+    return agg.select(
+        *by,
+        "total_orders",
+        "revenue",
+        M.ratio(F.col("otif_lines"), F.col("total_orders")).alias("otif_pct"),
+        M.ratio(F.col("otd_lines"), F.col("total_orders")).alias("otd_pct"),
+        M.ratio(F.col("cancelled_lines"), F.col("total_orders")).alias("cancelled_pct"),
+        M.ratio(F.col("revenue"), F.col("total_orders")).alias("revenue_per_order"),
+        M.ratio(F.col("revenue"), F.col("orders")).alias("average_order_value"),
+        "avg_profit_per_order",
+        M.ratio(F.col("revenue"), F.col("customers")).alias("revenue_per_customer"),
+    )

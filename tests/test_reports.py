@@ -50,3 +50,25 @@ def test_segments_add_up_to_overview(spark, small_dir):
     total = jobs.overview_kpis_job(spark, small_dir).first()
     assert sum(r.revenue for r in seg) == total.revenue
     assert sum(r.total_orders for r in seg) == total.total_orders
+
+
+def test_kpis_by_agrees_with_fixed_reports(spark, small_dir):
+    marts = jobs.feed_marts(spark, small_dir)
+    rows = M.order_grain(marts)
+    overall = R.kpis_by(rows).first()
+    overview = R.overview_kpis(rows).first()
+    assert overall.total_orders == overview.total_orders and overall.revenue == overview.revenue
+    assert abs(overall.otd_pct - overview.otd_pct) < 1e-12 and abs(overall.otif_pct - overview.otif_pct) < 1e-12
+    value = R.order_value_kpis(rows, marts["dim_customer"]).first()
+    assert abs(overall.average_order_value - value.average_order_value) < 1e-9
+    assert abs(overall.avg_profit_per_order - value.avg_profit_per_order) < 1e-9
+    by_market = {r.market: r for r in R.kpis_by(rows, ["market"]).collect()}
+    for r in R.delivery_kpis_by_market(rows).collect():
+        assert by_market[r.market].total_orders == r.total_orders
+        assert abs(by_market[r.market].cancelled_pct - r.cancelled_pct) < 1e-12
+
+
+def test_star_view_queryable_in_sql(spark, tiny_dir):
+    view = M.register_star_view(jobs.feed_marts(spark, tiny_dir), "star_view_test")
+    n = spark.sql("select count(*) from star_view_test").first()[0]
+    assert n == view.count() > 0
