@@ -22,7 +22,7 @@ RULES = {
     "too_few_words": "n_words < 50",
     "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
     "word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 15 * n_words)",
     "no_text": "n_words = 0",
 }
