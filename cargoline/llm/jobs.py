@@ -7,10 +7,10 @@ and returns one row per document or page unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoline.llm import mixture, quality_rules, sharding, url_rules
+from cargoline.llm import decontamination, language_model, mixture, near_duplicates, packing, quality_rules, sharding, token_counts, toxicity, url_rules
 from cargoline.llm.numbering import numbered, part_counts, slices
 from cargoline.llm.storage import stored
 
@@ -63,3 +63,49 @@ def metadata_shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     order = [F.col("doc_id"), F.col("text_crc32"), F.col("size")]
     return numbered(sharded, part_counts(sharded, "shard", "__part"), "shard", "__part", order, "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _remainder(n: int) -> Column:
+    """A document's fold: the checksum of its id as text, modulo ``n``; 0 for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
+
+
+def benchmark_overlap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that repeat ten consecutive words of a benchmark item."""
+    found = decontamination.find_benchmark_text(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def packed_sequences_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as packed sequences of 2048 token ids."""
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), token_counts.tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity score of every document; a fifth of the ids is never learned from."""
+    docs = _table(spark, sf_dir, "documents")
+    model = toxicity.train_toxicity(docs, _table(spark, sf_dir, "labels").where(_remainder(5) != 0))
+    scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
+    docs = token_counts.with_token_counts(_table(spark, sf_dir, "documents"), token_counts.tokenizer_path("word_bpe_49k.json"))
+    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                       (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, named by its lowest id."""
+    return near_duplicates.with_classes(_table(spark, sf_dir, "documents").select("doc_id", "text")).select("doc_id", "class_id")
+
+
+def language_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log probability of every document under a model that a tenth of them is held out from."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", (_remainder(10) == 0).alias("held_out"))
+    model, vocabulary = language_model.train_language_model(docs.where(~F.col("held_out")))
+    return language_model.score_texts(docs, model, vocabulary).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
