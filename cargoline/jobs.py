@@ -8,6 +8,7 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargoline.operators.quality import check_not_empty
 from cargoline.operators.relational import after_high_water_mark
@@ -26,6 +27,7 @@ from cargoline.plans.model import (
     write_mart,
 )
 from cargoline.plans.staging import stage_raw
+from cargoline.schemas import DROPPED_RAW_IDS, RAW_NAMES
 from cargoline.sources import csv_feed as CSV
 from cargoline.sources import polls as POLL
 from cargoline.sources.feed import (
@@ -36,6 +38,7 @@ from cargoline.sources.feed import (
     read_raw_feed,
     table_path,
 )
+from cargoline.sources.mapping import combine_feeds, copy_mapped
 from cargoline.sources.tables import TableStore
 from cargoline.sources.workspace import new_run_folder
 from cargoline.streaming import messages as SM
@@ -103,9 +106,9 @@ def star_view_job(spark: SparkSession, folder: str) -> DataFrame:
     return feed_view(spark, folder)
 
 
-def feed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted per-order rows of the star view over the order feed."""
-    return M.order_grain(feed_marts(spark, folder))
+def feed_orders(spark: SparkSession, folder: str, *wanted: str) -> DataFrame:
+    """Weighted per-order rows over the order feed, with the wanted attributes."""
+    return M.order_grain(feed_marts(spark, folder), wanted)
 
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,29 +117,29 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overview_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.overview_kpis(feed_orders(spark, folder))
+    return R.overview_kpis(feed_orders(spark, folder, "order_status", "delay_between_real_scheduled"))
 
 
 def order_value_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     marts = feed_marts(spark, folder)
-    return R.order_value_kpis(M.order_grain(marts), marts["dim_customer"])
+    return R.order_value_kpis(M.order_grain(marts, ()), marts["dim_customer"])
 
 
 def monthly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.monthly_trend(feed_orders(spark, folder))
+    return R.monthly_trend(feed_orders(spark, folder, "order_date"))
 
 
 def segment_breakdown_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines and revenue per customer segment."""
-    return R.segment_breakdown(feed_orders(spark, folder))
+    return R.segment_breakdown(feed_orders(spark, folder, "customer_segment"))
 
 
 def delivery_kpis_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.delivery_kpis_by_market(feed_orders(spark, folder))
+    return R.delivery_kpis_by_market(feed_orders(spark, folder, "market", "order_status", "delay_between_real_scheduled"))
 
 
 def profit_margin_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.profit_margin_by_category(feed_lines(spark, folder))
+    return R.profit_margin_by_category(M.product_lines(feed_marts(spark, folder)))
 
 
 def profitability_slices_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +147,7 @@ def profitability_slices_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.approx_distinct_customers_by_market(feed_orders(spark, folder))
+    return R.approx_distinct_customers_by_market(feed_orders(spark, folder, "market"))
 
 
 def discount_impact_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,6 +338,31 @@ def raw_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.csv_load(read_feed_lines(spark, table_path(folder, "feed_lines")), run)[0]
 
 
+def _staged_columns(raw: DataFrame) -> DataFrame:
+    """The raw columns that staging keeps, under lower-case names."""
+    return raw.select(*[F.col(c).alias(c.lower()) for c in raw.columns if c not in DROPPED_RAW_IDS])
+
+
+def csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the order feed as headed CSV files and read them back."""
+    landing = new_run_folder(spark, "csv_export")
+    CSV.csv_export(read_raw_feed(spark, table_path(folder, "order_feed")), landing)
+    return _staged_columns(CSV.read_exported(spark, landing))
+
+
+def copy_mapped_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the order feed into the second warehouse's raw table."""
+    copied = copy_mapped(read_raw_feed(spark, table_path(folder, "order_feed")))
+    return _staged_columns(new_store(spark, "copy_mapped").overwrite("raw_supply_chain", copied))
+
+
+def combine_feeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One raw table of the lines loaded from files and the messages landed from the stream."""
+    streamed = stream_land_messages_job(spark, folder).select(*RAW_NAMES)
+    return _staged_columns(new_store(spark, "combine_feeds").overwrite(
+        "raw_supply_chain", combine_feeds(raw_csv_load_job(spark, folder), streamed)))
+
+
 # API polls and the order stream ----------------------------------------------------------
 
 

@@ -100,3 +100,14 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 def failing(report: DataFrame) -> DataFrame:
     """The assertions of a report that do not pass."""
     return report.where(F.col("failures") > 0)
+
+
+class QualityError(Exception):
+    """Raised when assertions of a report fail; the message names them."""
+
+
+def require_passing(report: DataFrame) -> None:
+    """Stop the run unless every assertion of the report passes."""
+    failed = failing(report).collect()
+    if failed:
+        raise QualityError("; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items() if v is not None) for row in failed))

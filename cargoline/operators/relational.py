@@ -68,9 +68,11 @@ def lookup(
         any_null = " or ".join(f"{_q(c)} is null" for c in plain)
         left = df.selectExpr(
             "*",
-            f"case when {any_null} then pmod(monotonically_increasing_id(), {NULL_KEY_SPREAD}) + 1 else 0 end as __spread",
+            f"cast(case when {any_null} then pmod(monotonically_increasing_id(), {NULL_KEY_SPREAD}) + 1 else 0 end as int) as __spread",
         )
-        d_cols.append("0 as __spread_d")
+        # Always 0, but not a constant: the optimiser would drop a constant
+        # from the join keys, and null-keyed rows would share a partition.
+        d_cols.append(f"pmod(hash({', '.join(_q(c) for c in plain)}), 1) as __spread_d")
         conds.append("__spread = __spread_d")
     joined = left.join(dim.selectExpr(*d_cols), F.expr(" and ".join(conds)), "left")
     return joined.selectExpr(*[_q(c) for c in df.columns], *[_q(c) for c in rest])

@@ -12,7 +12,7 @@ gives null rather than an error.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,51 +25,35 @@ IN_FULL_STATUSES = ("COMPLETE", "CLOSED")
 Marts = Mapping[str, DataFrame]
 
 
-def order_attributes(marts: Marts) -> DataFrame:
-    """One row per stored order with every order-level attribute of the view:
-    calendar date, customer, destination, shipping mode, statuses, payment
-    type and the shipping fact's days, delay and risk flag.
+#: Attributes of an order by the mart that holds them: (mart, key of the order, key of the mart, attributes).
+ORDER_LOOKUPS = [
+    ("dim_date", "order_date_key", "date_key", {"order_date": "full_date"}),
+    ("dim_customer", "customer_key", "customer_key", {"customer_segment": "customer_segment", "customer_country": "customer_country"}),
+    ("dim_order_geography", "order_geography_key", "order_geography_key",
+     {"market": "market", "order_region": "order_region", "order_country": "order_country"}),
+    ("dim_shipping_mode", "shipping_mode_key", "shipping_mode_key", {"shipping_mode": "shipping_mode"}),
+    ("dim_order_status", "order_status_key", "order_status_key", {"order_status": "order_status"}),
+    ("dim_delivery_status", "delivery_status_key", "delivery_status_key", {"delivery_status": "delivery_status"}),
+    ("dim_payment", "payment_key", "payment_key", {"payment_type": "type"}),
+    ("fact_shipping_performance", "order_key", "order_key", {
+        n: n for n in ("days_for_shipping_real", "days_for_shipment_scheduled", "delay_between_real_scheduled", "late_delivery_risk")}),
+]
+
+
+def order_attributes(marts: Marts, wanted: Collection[str] | None = None) -> DataFrame:
+    """One row per stored order with its ids and the ``wanted`` attributes, by default all.
 
-    All per-order tables are joined here, so the order-item fact meets
-    them in a single join keyed by order.
+    Only marts that hold a wanted attribute are joined. All per-order tables
+    are joined here, so the order-item fact meets them in a single join keyed
+    by order.
     """
-    o = marts["dim_order"].select(
-        "order_key",
-        "order_id",
-        "customer_key",
-        "order_geography_key",
-        "shipping_mode_key",
-        "order_status_key",
-        "delivery_status_key",
-        "payment_key",
-        "order_date_key",
-    )
-    o = lookup(
-        o,
-        marts["dim_date"].select(F.col("date_key").alias("order_date_key"), F.col("full_date").alias("order_date")),
-        ["order_date_key"],
-    )
-    o = lookup(o, marts["dim_customer"].select("customer_key", "customer_segment", "customer_country"), ["customer_key"])
-    o = lookup(
-        o,
-        marts["dim_order_geography"].select("order_geography_key", "market", "order_region", "order_country"),
-        ["order_geography_key"],
-    )
-    o = lookup(o, marts["dim_shipping_mode"], ["shipping_mode_key"])
-    o = lookup(o, marts["dim_order_status"], ["order_status_key"])
-    o = lookup(o, marts["dim_delivery_status"], ["delivery_status_key"])
-    o = lookup(o, marts["dim_payment"].select("payment_key", F.col("type").alias("payment_type")), ["payment_key"])
-    shipping = marts["fact_shipping_performance"].select(
-        "order_key",
-        "days_for_shipping_real",
-        "days_for_shipment_scheduled",
-        "delay_between_real_scheduled",
-        "late_delivery_risk",
-    )
-    o = lookup(o, shipping, ["order_key"])
-    return o.drop(
-        "order_geography_key", "shipping_mode_key", "order_status_key", "delivery_status_key", "payment_key", "order_date_key"
-    )
+    used = [(*names, {a: c for a, c in held.items() if wanted is None or a in wanted}) for *names, held in ORDER_LOOKUPS]
+    used = [x for x in used if x[3]]
+    ids = ["order_key", "order_id", "customer_key"]
+    o = marts["dim_order"].select(*dict.fromkeys([*ids, *(key for _, key, _, _ in used)]))
+    for mart, key, own, held in used:
+        o = lookup(o, marts[mart].select(F.col(own).alias(key), *[F.col(c).alias(a) for a, c in held.items()]), [key])
+    return o.select(*ids, *[a for *_, held in used for a in held])
 
 
 def product_attributes(marts: Marts) -> DataFrame:
@@ -148,8 +132,15 @@ def weighted_lines(view: DataFrame) -> DataFrame:
     )
 
 
-def order_grain(marts: Marts) -> DataFrame:
-    """One weighted row per order (and per copy of its attributes).
+def product_lines(marts: Marts) -> DataFrame:
+    """Weighted order lines with their product attributes only."""
+    items = marts["fact_order_item"].select("product_key", "sales", "order_profit_per_order")
+    return weighted_lines(lookup(items, product_attributes(marts), ["product_key"]))
+
+
+def order_grain(marts: Marts, wanted: Collection[str] | None = None) -> DataFrame:
+    """One weighted row per order (and per copy of its attributes), with the
+    ``wanted`` attributes, by default all.
 
     A line counts once per product dimension row its product key matches
     (at least once), exactly as the star view repeats it. The per-order
@@ -166,7 +157,7 @@ def order_grain(marts: Marts) -> DataFrame:
         F.sum(F.col("sales") * n).cast("decimal(28,2)").alias("revenue"),
         F.sum(F.col("order_profit_per_order") * n).cast("decimal(28,2)").alias("profit"),
     )
-    return lookup(per_order, order_attributes(marts), ["order_key"], spread_nulls=False)
+    return lookup(per_order, order_attributes(marts, wanted), ["order_key"], spread_nulls=False)
 
 
 def is_cancelled(status: str = "order_status") -> Column:

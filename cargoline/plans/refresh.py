@@ -11,6 +11,7 @@ stored dimensions; rows of unchanged keys are never recomputed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,10 @@ from cargoline.plans.staging import stage_raw
 from cargoline.sources.tables import TableStore
 
 REJECTS_TABLE = "stg_supply_chain_rejects"
+#: The rows of the latest merge, which the marts are refreshed from.
+CHANGES_TABLE = "stg_supply_chain_changes"
+
+log_of_steps = logging.getLogger(__name__)
 
 
 @dataclass
@@ -38,15 +43,17 @@ class MergeResult:
 def merge_into_staging(store: TableStore, batch: DataFrame, key: str = "order_item_id") -> MergeResult:
     """Upsert staged batch rows into the stored staging table by ``key``.
 
-    Rows without a key are set aside in a rejects table. Exact repeats
+    Rows without a key are set aside in a rejects table, unless it holds them
+    already. The batch is cleaned and stored once. Exact repeats
     collapse, and among differing rows with one key the lowest by all columns
     is kept. Stored rows with other keys, including repeated rows and rows
     without a key, stay unchanged; nothing is deleted. Merging the same batch
     again changes nothing.
     """
     keyed, unkeyed = split_null_keys(batch, key)
-    changes = one_row_per_key(keyed, key)
-    rejects = store.append(REJECTS_TABLE, unkeyed)
+    changes = store.overwrite(CHANGES_TABLE, one_row_per_key(keyed, key))
+    known = store.read(REJECTS_TABLE) if store.exists(REJECTS_TABLE) else unkeyed.limit(0)
+    rejects = store.append(REJECTS_TABLE, unkeyed.exceptAll(known))
     if store.exists(STAGING_TABLE):
         merged = upsert_by_key(store.read(STAGING_TABLE), changes, key)
     else:
@@ -125,6 +132,7 @@ def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed
             stg = build_staging(store, raw)
             log.append(("build_staging", "passed", None))
         except Exception:
+            log_of_steps.exception("building staging failed")
             log.append(("build_staging", "failed", None))
             stopped = True
 
@@ -142,6 +150,7 @@ def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed
             refresh_marts(store, stg, incremental=True)
             log.append(("build_marts", "passed", None))
         except Exception:
+            log_of_steps.exception("building the marts failed")
             log.append(("build_marts", "failed", None))
             stopped = True
 
@@ -155,17 +164,20 @@ def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed
 
 BRONZE_TABLE = "bronze_supply_chain"
 RAW_TABLE = "raw_supply_chain"
+RAW_REJECTS_TABLE = "raw_supply_chain_rejects"
 
 
 def medallion_refresh(store: TableStore, bronze_rows: DataFrame, key: str = "Order_Item_Id") -> DataFrame:
     """Overwrite bronze with newly loaded rows, upsert them into the raw
     warehouse table by ``key``, then rebuild staging in full (lenient
-    dates) and refresh every mart insert-only. Runs no tests.
+    dates) and refresh every mart insert-only. Rows without a key cannot be
+    upserted and are set aside in a table of their own. Runs no tests.
 
     Returns each written table with its row count.
     """
     bronze = store.overwrite(BRONZE_TABLE, bronze_rows)
-    keyed, _ = split_null_keys(bronze, key)
+    keyed, unkeyed = split_null_keys(bronze, key)
+    store.overwrite(RAW_REJECTS_TABLE, unkeyed)
     batch = one_row_per_key(keyed, key)
     if store.exists(RAW_TABLE):
         raw = upsert_by_key(store.read(RAW_TABLE), batch, key)
@@ -174,6 +186,6 @@ def medallion_refresh(store: TableStore, bronze_rows: DataFrame, key: str = "Ord
     raw = store.overwrite(RAW_TABLE, raw)
     stg = build_staging(store, raw, lenient=True)
     refresh_marts(store, stg, incremental=True)
-    tables = [BRONZE_TABLE, RAW_TABLE, STAGING_TABLE, *MART_NAMES]
+    tables = [BRONZE_TABLE, RAW_TABLE, RAW_REJECTS_TABLE, STAGING_TABLE, *MART_NAMES]
     parts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in tables]
     return Q.union_all(parts)

@@ -90,7 +90,7 @@ def csv_load(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("outcome"),
     )
     out.write.mode("overwrite").partitionBy("outcome").parquet(folder)
-    written = lines.sparkSession.read.parquet(folder)
+    written = lines.sparkSession.read.schema(out.schema).parquet(folder)
     good = written.where(F.col("outcome") == LOADED).select(*RAW_NAMES)
     rejects = written.where(F.col("outcome") == REJECTED).select("file_name", "line_no", "line")
     return good, rejects
@@ -124,8 +124,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Widest header the by-name loader reads; fields beyond it are ignored.
-MAX_FIELDS = 128
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """At least as many fields as any file's first line has."""
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("seq"),
+        (F.regexp_count("value", F.lit(",")) + 1).alias("fields"))
+    return lines.groupBy("file").agg(F.min_by("fields", "seq").alias("fields")).agg(F.max("fields")).first()[0] or 1
 
 
 def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFrame:
@@ -144,7 +148,8 @@ def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFr
     first row of its split at offset 0, found with one aggregate; data rows
     meet their header in a join on the file, so no file is ever held whole.
     """
-    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_FIELDS)])
+    width = _widest_header(spark, path)
+    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     read = (
         spark.read.schema(fields)
         .option("header", "false")
@@ -157,7 +162,7 @@ def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFr
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("seq"),
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
     )
     tagged.write.mode("overwrite").parquet(work_folder)
     rows = spark.read.parquet(work_folder)
@@ -195,6 +200,23 @@ def csv_export(df: DataFrame, path: str) -> None:
     )
 
 
+def read_exported(spark: SparkSession, path: str) -> DataFrame:
+    """Raw rows of headed CSV files in raw column order; text may hold line breaks."""
+    text = T.StructType([T.StructField(n, T.StringType()) for n in [*RAW_NAMES, "__corrupt"]])
+    rows = (
+        spark.read.schema(text)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("columnNameOfCorruptRecord", "__corrupt")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return typed_from_text(rows).where(~F.col("rejected")).select(*RAW_NAMES)
+
+
 def typed_from_text(text: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed raw columns plus ``rejected`` from 64 text columns in raw order
     (and a ``__corrupt`` column marking lines with a wrong field count)."""

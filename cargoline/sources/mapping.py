@@ -1,47 +1,23 @@
 """Copying raw rows into a second warehouse's raw layout.
 
-The second warehouse stores ids and counts as 32-bit integers, the order zip
-code as text, the two order dates under lower-case names and text of at most
-8,000 characters (longer text is truncated).
+The second warehouse stores the order zip code as text and the two order dates
+under lower-case names. Text keeps its full length and numbers their 64 bits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cargoline.schemas import RAW_COLUMNS
+from cargoline.schemas import RAW_NAMES
 
-MAX_TEXT = 8000
-LOWER_CASED = ("Order_Date", "Shipping_Date")
+RENAMED = {"Order_Date": "order_date", "Shipping_Date": "shipping_date"}
+AS_TEXT = ("Order_Zipcode",)
 
 
-def warehouse_mapping() -> dict[str, tuple[str, T.DataType]]:
-    """Raw column -> (target name, target type) of the second warehouse."""
-    out: dict[str, tuple[str, T.DataType]] = {}
-    for name, dt in RAW_COLUMNS:
-        target = name.lower() if name in LOWER_CASED else name
-        if name == "Order_Zipcode":
-            out[name] = (target, T.StringType())
-        elif isinstance(dt, T.LongType):
-            out[name] = (target, T.IntegerType())
-        else:
-            out[name] = (target, dt)
-    return out
-
-
-def _convert(c: Column, dt: T.DataType, max_text: int) -> Column:
-    if isinstance(dt, T.StringType):
-        return F.substring(c.cast("string"), 1, max_text)
-    return c.try_cast(dt)
-
-
-def copy_mapped(df: DataFrame, mapping: dict[str, tuple[str, T.DataType]] | None = None, max_text: int = MAX_TEXT) -> DataFrame:
-    """Rename and convert columns by ``mapping``; integers that do not fit
-    the narrower type become null, and text is cut to ``max_text``."""
-    m = warehouse_mapping() if mapping is None else mapping
-    return df.select(*[_convert(F.col(src), dt, max_text).alias(dst) for src, (dst, dt) in m.items()])
+def copy_mapped(df: DataFrame) -> DataFrame:
+    """The 64 raw columns in order under the second warehouse's names and types."""
+    return df.select(*[(F.col(n).cast("string") if n in AS_TEXT else F.col(n)).alias(RENAMED.get(n, n)) for n in RAW_NAMES])
 
 
 def combine_feeds(batch: DataFrame, streamed: DataFrame) -> DataFrame:

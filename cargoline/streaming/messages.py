@@ -43,7 +43,7 @@ def land_batch(batch: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame,
     )
     path = f"{folder}/batch={batch_id}"
     out.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    written = batch.sparkSession.read.parquet(path)
+    written = batch.sparkSession.read.schema(out.schema).parquet(path)
     good = written.where(F.col("outcome") == LANDED).select(*POSITION, *RAW_NAMES)
     bad = written.where(F.col("outcome") == REJECTED).select(*POSITION, "value")
     return good, bad

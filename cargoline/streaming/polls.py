@@ -2,14 +2,18 @@
 
 A feed's polls mostly repeat the same page. A poll's newest order is emitted
 when its item id differs from the last one shown; the first poll of a feed
-only sets the baseline. State per feed (last item shown, last poll number)
+only sets the baseline. State per feed (last item shown, next poll number)
 lives in the stream's checkpoint, so a restarted query resumes without
-re-emitting or missing a change; polls older than the last one processed are
-ignored.
+re-emitting or missing a change.
+
+Polls are numbered 1, 2, ... per feed. One that arrives before its
+predecessors waits in the state until they have come; if a number never
+comes, the feed's later polls keep waiting, and the state shows which.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -26,43 +30,33 @@ from cargoline.streaming.sources import write_batch
 # need no copy of this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EMITTED_SCHEMA = "feed_id long, poll_seq long, order_item_id long"
-STATE_SCHEMA = "last_item long, last_seq long"
+EMITTED_SCHEMA = "feed_id long, poll_seq long, order_item_id long, record string"
+STATE_SCHEMA = "last_item long, next_seq long, waiting string"
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Run one feed's polls of a micro-batch through its state, in poll order."""
-    feed_id = key[0]
-    if state.exists:
-        last_item, last_seq = state.get
-    else:
-        last_item, last_seq = None, None
-    polls = pd.concat([b[["poll_seq", "shown"]] for b in batches], ignore_index=True)
-    polls = polls.sort_values("poll_seq", kind="stable").drop_duplicates("poll_seq")
-    seqs: list[int] = []
-    items: list[int] = []
-    for seq, shown in zip(polls["poll_seq"].tolist(), polls["shown"].tolist()):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        first = last_seq is None
-        last_seq = int(seq)
-        if shown is None or pd.isna(shown):
-            continue
-        shown = int(shown)
-        if first:
-            last_item = shown
-        elif last_item is None or shown != last_item:
-            seqs.append(last_seq)
-            items.append(shown)
-            last_item = shown
-    state.update((last_item, last_seq))
-    yield pd.DataFrame(
-        {"feed_id": [feed_id] * len(seqs), "poll_seq": seqs, "order_item_id": items}
-    ).astype({"feed_id": "int64", "poll_seq": "int64", "order_item_id": "int64"})
+    """Run one feed's polls through its state, in the order of their numbers."""
+    last_item, next_seq, waiting = state.get if state.exists else (None, 1, "{}")
+    early = {int(seq): poll for seq, poll in json.loads(waiting).items()}
+    emitted = []
+    for batch in batches:
+        for seq, shown, record in zip(batch["poll_seq"].tolist(), batch["shown"].tolist(), batch["record"].tolist()):
+            if seq >= next_seq:
+                early[int(seq)] = None if shown is None or pd.isna(shown) else [int(shown), record]
+        while next_seq in early:
+            poll = early.pop(next_seq)
+            if poll and poll[0] != last_item:
+                if next_seq > 1:
+                    emitted.append((key[0], next_seq, *poll))
+                last_item = poll[0]
+            next_seq += 1
+    state.update((last_item, next_seq, json.dumps(early)))
+    yield pd.DataFrame(emitted, columns=["feed_id", "poll_seq", "order_item_id", "record"]).astype(
+        {"feed_id": "int64", "poll_seq": "int64", "order_item_id": "int64", "record": "object"})
 
 
 def detect_new_orders_stream(polls: DataFrame) -> DataFrame:
-    """Emitted (feed_id, poll_seq, order_item_id) rows of a stream of polls."""
+    """Emitted polls of a stream of polls, with the item shown and the order's record."""
     shown = shown_items(polls)
     return shown.groupBy("feed_id").applyInPandasWithState(
         _advance, EMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
@@ -88,11 +82,11 @@ def detect_new_orders_batch(polls: DataFrame) -> DataFrame:
 
 def start_publishing(emitted: DataFrame, table: str, messages: str, checkpoint: str):
     """Start the detection query: each micro-batch's emitted rows go to the
-    ``table`` folder and, as JSON messages, to the ``messages`` folder that
+    ``table`` folder and, with the order's record as JSON message, to the ``messages`` folder that
     stands in for the topic. Batch folders are replaced on replay."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table, batch_id)
-        batch.select(F.to_json(F.struct("*")).alias("value")).write.mode("overwrite").text(
+        write_batch(batch.drop("record"), table, batch_id)
+        batch.select(F.col("record").alias("value")).write.mode("overwrite").text(
             f"{messages}/batch={batch_id}"
         )
 

@@ -9,6 +9,7 @@ a batch retried after a failure is written exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -25,7 +26,17 @@ def broker_stream(spark: SparkSession, fmt: str, options: dict[str, str]) -> Dat
     ``kafka.bootstrap.servers`` and ``subscribe`` options. New consumers
     start from the latest offset unless ``startingOffsets`` says otherwise."""
     opts = {"startingOffsets": "latest", **options}
-    return spark.readStream.format(fmt).options(**opts).load()
+    return broker_messages(spark.readStream.format(fmt).options(**opts).load())
+
+
+def broker_messages(records: DataFrame) -> DataFrame:
+    """A connector's records under the names and types that the message decoder reads."""
+    return records.select(
+        F.col("partition").cast("int").alias("topic_partition"),
+        F.col("offset").cast("long").alias("msg_offset"),
+        F.col("timestamp").cast("timestamp").alias("arrival_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -54,6 +54,7 @@ def test_medallion_refresh_upserts_by_item_id(spark, small_dir, tmp_path):
     counts = {r.table_name: r.rows for r in RF.medallion_refresh(store, bronze).collect()}
     ids = bronze.where(F.col("Order_Item_Id").isNotNull()).select("Order_Item_Id").distinct().count()
     assert counts["raw_supply_chain"] == ids
+    assert counts["raw_supply_chain_rejects"] == bronze.where(F.col("Order_Item_Id").isNull()).count()
     assert counts["stg_supply_chain"] == ids
     assert counts["fact_shipping_performance"] > 0
     # Loading the same files again changes no table.
@@ -80,6 +81,15 @@ def test_copy_mapped_to_second_warehouse_layout(spark):
     ).withColumn("Order_Zipcode", F.lit(12345).cast("long")).withColumn("Order_Item_Id", F.lit(3_000_000_000).cast("long"))
     df = df.withColumn("Product_Description", F.lit("x" * 9000)).withColumn("Order_Date", F.lit("1/2/2024 3:04"))
     row = copy_mapped(df).first().asDict()
-    assert row["Order_Zipcode"] == "12345" and row["Order_Item_Id"] is None
-    assert len(row["Product_Description"]) == 8000 and row["order_date"] == "1/2/2024 3:04"
+    assert row["Order_Zipcode"] == "12345" and row["Order_Item_Id"] == 3_000_000_000
+    assert len(row["Product_Description"]) == 9000 and row["order_date"] == "1/2/2024 3:04"
     assert "Order_Date" not in row
+
+
+def test_wide_headers_lose_no_column(spark, tmp_path):
+    names = [f"extra_{i}" for i in range(150)] + RAW_NAMES
+    values = {"Order_Item_Id": "11", "Type": "CASH", "Warehouse_Name": "North"}
+    (tmp_path / "wide").mkdir()
+    (tmp_path / "wide" / "a.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    row = csv_load_by_name(spark, str(tmp_path / "wide"), str(tmp_path / "work")).first()
+    assert (row.Order_Item_Id, row.Type, row.Warehouse_Name) == (11, "CASH", "North")

@@ -6,8 +6,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargoline import jobs
+from cargoline.operators.relational import lookup
 from tests.test_reference_parity import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -36,3 +38,25 @@ def test_no_window_over_a_whole_table(spark, tiny_dir):
         plan = _plan(CASES[name][0](spark, tiny_dir))
         for m in re.finditer(r"Window \[[^\n]*\], \[([^\]]*)\]", plan):
             assert m.group(1).strip(), f"{name}: unpartitioned window"
+
+
+def test_null_keys_are_spread_over_partitions(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(8000).select(F.lit(None).cast("string").alias("k"), "id")
+        dim = spark.range(100).select(F.col("id").cast("string").alias("k"), F.lit("x").alias("v"))
+        sizes = [r["n"] for r in lookup(rows, dim, ["k"]).groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 2000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_reports_scan_only_the_tables_they_need(spark, tiny_dir):
+    def scans(report):
+        return report._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans(jobs.segment_breakdown_job(spark, tiny_dir)) <= 5
+    assert scans(jobs.monthly_trend_job(spark, tiny_dir)) <= 7

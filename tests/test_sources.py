@@ -4,6 +4,7 @@ plain-Python reading of the same rows."""
 from __future__ import annotations
 
 import csv
+import datetime
 import json
 import os
 import re
@@ -18,9 +19,12 @@ from cargoline.schemas import RAW_COLUMNS, RAW_NAMES
 from pyspark.sql import types as T
 
 from cargoline.sources import csv_feed, json_feed
+from cargoline.sources.csv_feed import csv_load
 from cargoline.sources.feed import POLLS_SCHEMA, read_polls
+from cargoline.sources.json_feed import decode_records
+from cargoline.streaming.messages import land_batch
 from cargoline.streaming.polls import detect_new_orders_batch, detect_new_orders_stream, start_publishing
-from cargoline.streaming.sources import file_stream
+from cargoline.streaming.sources import broker_messages, file_stream
 
 NULLS = {"", "NULL", "null"}
 
@@ -242,7 +246,34 @@ def test_change_detection_resumes_after_restart(spark, small_dir, tmp_path):
     assert len(emitted) == len(set(emitted))
     assert set(emitted) == python_changes(small_dir)
     published = [json.loads(r.value) for r in spark.read.text(msgs).collect()]
-    assert {(m["feed_id"], m["poll_seq"], m["order_item_id"]) for m in published} == set(emitted)
+    assert sorted(m["Order_Item_Id"] for m in published) == sorted(item for _, _, item in emitted)
+
+
+def test_late_polls_are_taken_in_order(spark, tmp_path):
+    """Polls made up for the test: 1 and 3 arrive first, then 2 and 4."""
+    def polls(*rows):
+        now = datetime.datetime(2024, 1, 1)
+        body = '{"orders": [{"Order_Item_Id": %d, "Order_Id": 1, "Sales": 2.5}]}'
+        return spark.createDataFrame([(7, seq, now, 200, body % item) for seq, item in rows], POLLS_SCHEMA).coalesce(1)
+    src, out, msgs, ck = (str(tmp_path / n) for n in ("polls", "out", "msgs", "ck"))
+    for rows in ([(1, 10), (3, 10)], [(2, 11), (4, 12)]):
+        polls(*rows).write.mode("append").parquet(src)
+        start_publishing(detect_new_orders_stream(file_stream(spark, src, POLLS_SCHEMA)), out, msgs, ck).awaitTermination()
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("poll_seq", "order_item_id").collect()) == [(2, 11), (3, 10), (4, 12)]
+    decoded = decode_records(spark.read.text(msgs), "value").collect()
+    assert sorted(r.Order_Item_Id for r in decoded if not r.rejected) == [10, 11, 12]
+
+
+def test_batches_without_rows_and_broker_records(spark, tmp_path):
+    when = datetime.datetime(2024, 1, 1)
+    records = spark.createDataFrame([(None, bytearray(b'{"Order_Item_Id": 5}'), "orders", 3, 8, when, 0)],
+                                    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    good, bad = land_batch(broker_messages(records), str(tmp_path), 0)
+    assert [(r.topic_partition, r.msg_offset, r.Order_Item_Id) for r in good.collect()] == [(3, 8, 5)] and bad.count() == 0
+    good, bad = land_batch(broker_messages(records.limit(0)), str(tmp_path), 1)
+    assert good.count() == bad.count() == 0
+    header = spark.createDataFrame([("a.csv", 1, "Type,Sales")], "file_name string, line_no long, line string")
+    assert [part.count() for part in csv_load(header, str(tmp_path / "csv"))] == [0, 0]
 
 
 def test_every_message_lands_or_is_rejected_once(spark, small_dir):
