@@ -18,6 +18,8 @@ from cargoline.llm.shingles import band_keys, overlap, shingles
 from cargoline.llm.storage import stored
 
 SIMILARITY = 0.8
+#: Texts of a bucket that those outside its main class are compared to in each further turn.
+LEADERS = 8
 #: Bytes of text that get their signatures together.
 _CHUNK = 1_000_000
 
@@ -99,9 +101,10 @@ def text_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     comparison. In the bucket of every band value, the text that meets most
     others in all its buckets is compared to the rest: among edited copies it
     is the one closest to their original, to which they are linked if to any.
-    As long as that links texts of different classes, buckets that still hold
-    several classes go on with their next text. So no group is paired with
-    itself or gathered in one task.
+    Texts that this leaves outside the main class of a bucket are compared to
+    ``LEADERS`` further ones, again those that meet most others, and to new ones
+    as long as that finds links. So no group is paired with itself or gathered
+    in one task.
 
     A null text counts as empty. Texts without words are alike only if equal.
     """
@@ -117,17 +120,24 @@ def text_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     wanted = nodes.join(central, "node")
     texts = stored(_first_rows(docs, wanted, id, text).select(_node(text).alias("node"), body.alias("text")), "texts")
     links = roots = None
+    turn = 0
     while True:
         leaders = placed.groupBy("key").agg(
-            F.min(F.struct("far", "node", "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high"))
-        led = stored(placed.join(leaders.where("low <> high").select("key", "lead"), "key").where(F.col("node") != F.col("lead.node")), "led")
-        pairs = led.where(F.col("root") != F.col("lead.root")).select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
+            F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct("far", "node", "root")).alias("lead"),
+            *[F.min(F.when(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS)) == k, F.struct("far", "node", "root"))).alias(f"lead{k}")
+              for k in range(LEADERS if turn else 0)]).where("low <> high")
+        apart = placed.join(leaders, "key").where((F.col("node") != F.col("lead.node")) & (F.col("root") != F.col("lead.root")))
+        if turn:
+            others = F.filter(F.array(*[f"lead{k}" for k in range(LEADERS)]), lambda x: (x["node"] != F.col("lead.node")) & (x["root"] != F.col("root")))
+            apart = apart.withColumn("lead", F.explode(others))
+        pairs = apart.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
         found = stored(_similar(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "similar")
-        if not found.head(1):
+        if turn and not found.head(1):
             break
         links = found if links is None else links.unionByName(found)
         roots = connected(links)
-        placed = led.select("key", "node", "far").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = stored(placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
+        turn += 1
     grouped = nodes.withColumn("root", F.col("node")) if roots is None else nodes.join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     return stored(grouped, "classes")
