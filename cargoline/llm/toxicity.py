@@ -64,7 +64,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c[part].astype(np.int64)) for c in counts)], names=["bucket", "clean", "toxic"])
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 100) -> tuple[np.ndarray, float]:
+def _fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression by accelerated gradient descent."""
     features = np.hstack([features, np.ones((len(features), 1), np.float32)])
     rate = float(4 / max(1e-9, np.linalg.norm(features) ** 2 / len(features)))
