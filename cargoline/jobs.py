@@ -18,6 +18,7 @@ from cargoline.plans import quality as QA
 from cargoline.plans import refresh as RF
 from cargoline.plans import replication as REP
 from cargoline.plans import reports as R
+from cargoline.plans.dashboards import refresh_dashboards
 from cargoline.plans.model import (
     DIMENSION_BUILDERS,
     LazyMarts,
@@ -437,4 +438,22 @@ def stream_upsert_raw_job(spark: SparkSession, folder: str) -> DataFrame:
 def headline_kpis_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every headline measure (lines, revenue, delivery shares, order value,
     profit per order, revenue per customer) per market."""
-    return R.kpis_by(feed_orders(spark, folder), ["market"])
+    return R.kpis_by(feed_orders(spark, folder, "market", "order_status", "delay_between_real_scheduled"), ["market"])
+
+
+def staging_mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items whose lines or sales differ between staging and the
+    order-item fact after a later batch was merged and the marts refreshed."""
+    store = new_store(spark, "staging_mart_reconciliation")
+    RF.initial_build(store, read_raw_feed(spark, table_path(folder, "order_feed")))
+    RF.incremental_refresh(store, read_raw_feed(spark, table_path(folder, "order_updates")))
+    return QA.item_differences(store.read(RF.STAGING_TABLE), store.read("fact_order_item"))
+
+
+def dashboard_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts, write the dataset of every dashboard page as a table
+    and return each one's page and row count."""
+    store = new_store(spark, "dashboard_refresh")
+    staging = RF.build_staging(store, read_raw_feed(spark, table_path(folder, "order_feed")))
+    refresh_marts(store, staging, incremental=False)
+    return refresh_dashboards(store, staging)

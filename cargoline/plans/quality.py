@@ -261,3 +261,19 @@ def dimension_key_collisions(marts: dict[str, DataFrame], dimensions: list[str])
             .select(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "rows")
         )
     return Q.union_all(parts)
+
+
+def item_differences(staging: DataFrame, items: DataFrame) -> DataFrame:
+    """Order items whose number of rows or summed sales differs between staging
+    and the order-item fact, or that only one of them has.
+
+    Rows without an item id form one group. Both sides are tagged and summed in
+    a single aggregation, so a null or repeated id needs no join.
+    """
+    sides = [("staged", staging), ("mart", items)]
+    rows = Q.union_all([df.select("order_item_id", F.col("sales").cast("decimal(18,2)").alias("sales"), F.lit(side).alias("side")) for side, df in sides])
+    sums = [column for side, _ in sides for column in (
+        F.count_if(F.col("side") == side).alias(f"{side}_rows"),
+        F.coalesce(F.sum(F.when(F.col("side") == side, F.col("sales"))), F.lit(0)).cast("decimal(28,2)").alias(f"{side}_sales"))]
+    return rows.groupBy("order_item_id").agg(*sums).where("staged_rows <> mart_rows or staged_sales <> mart_sales").select(
+        "order_item_id", "staged_rows", "mart_rows", "staged_sales", "mart_sales")

@@ -3,12 +3,15 @@ stated error, and the order-grain view giving the line-grain measures."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from cargoline import jobs
 from cargoline.plans import measures as M
 from cargoline.plans import reference_sql as S
 from cargoline.plans import reports as R
+from cargoline.plans.quality import item_differences
 from tests.compare import assert_same_rows, duck
 
 
@@ -72,3 +75,24 @@ def test_star_view_queryable_in_sql(spark, tiny_dir):
     view = M.register_star_view(jobs.feed_marts(spark, tiny_dir), "star_view_test")
     n = spark.sql("select count(*) from star_view_test").first()[0]
     assert n == view.count() > 0
+
+
+def test_headline_kpis_cover_every_market(spark, small_dir):
+    got = {r.market: r.total_orders for r in jobs.headline_kpis_by_market_job(spark, small_dir).collect()}
+    assert got == {r.market: r.total_orders for r in jobs.delivery_kpis_by_market_job(spark, small_dir).collect()}
+
+
+def test_dashboard_tables_are_written(spark, tiny_dir):
+    rows = {r.dataset: (r.page, r.row_count) for r in jobs.dashboard_refresh_job(spark, tiny_dir).collect()}
+    assert len(rows) == 15 and rows["overview_kpis"] == (1, 1) and rows["order_value_kpis"] == (4, 1)
+    assert rows["warehouse_stock_levels"] == rows["capacity_utilization"]
+    assert rows["segment_breakdown"][1] == jobs.segment_breakdown_job(spark, tiny_dir).count()
+
+
+def test_item_differences(spark):
+    schema = "order_item_id long, sales decimal(18,2)"
+    one, two, three = Decimal("1.00"), Decimal("2.00"), Decimal("3.00")
+    staging = spark.createDataFrame([(1, one), (2, two), (3, one), (None, one), (None, None), (5, None)], schema)
+    items = spark.createDataFrame([(1, one), (2, three), (3, one), (3, one), (4, one), (None, one), (5, None)], schema)
+    assert {tuple(r) for r in item_differences(staging, items).collect()} == {
+        (2, 1, 1, two, three), (3, 1, 2, one, two), (4, 0, 1, Decimal(0), one), (None, 2, 1, one, one)}
