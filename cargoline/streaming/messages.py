@@ -128,14 +128,16 @@ def upsert_from_stream(messages: DataFrame, store: TableStore, checkpoint: str):
 
 def load_files_stream(files: DataFrame, store: TableStore, checkpoint: str):
     """Start a query that appends the rows of each newly landed CSV file to
-    the stored raw table; malformed lines go to a rejects table. A replayed
-    batch replaces its own rejects and its rows in a per-batch folder, so
-    nothing is appended twice."""
+    the stored raw table; malformed lines go to a rejects table with their
+    text. A replayed batch replaces its own rejects and its rows in a
+    per-batch folder, so nothing is appended twice."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_from_text(batch, keep=["file_name"])
+        text = F.coalesce("__corrupt", F.to_csv(F.struct(*RAW_NAMES), {"escape": '"'}))
+        typed = typed_from_text(batch.withColumn("line", text), keep=["file_name", "line"])
         path = f"{store.root}/landed_files/batch={batch_id}"
         out = typed.select(
             "file_name",
+            F.when(F.col("rejected"), F.col("line")).alias("line"),
             *RAW_NAMES,
             F.when(F.col("rejected"), F.lit(REJECTED)).otherwise(F.lit(LANDED)).alias("outcome"),
         )
@@ -155,6 +157,12 @@ def landed_files(spark: SparkSession, store: TableStore) -> DataFrame:
     return rows.where(F.col("outcome") == LANDED).select(*RAW_NAMES)
 
 
+def rejected_lines(spark: SparkSession, store: TableStore) -> DataFrame:
+    """File and text of the malformed lines of landed files so far."""
+    rows = spark.read.parquet(f"{store.root}/landed_files")
+    return rows.where(F.col("outcome") == REJECTED).select("file_name", "line")
+
+
 def publish(df: DataFrame, fmt: str, path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Publish rows as unkeyed UTF-8 JSON messages with all raw fields.
 
