@@ -17,28 +17,30 @@ from pyspark.sql import functions as F
 
 from cargoline.llm.storage import stored
 
-ORDERS = (3, 4, 5)
-BUCKETS = 1 << 20
+#: Lengths of the n-grams, in characters. The long ones hold most of a word, which tells it from others built of the same syllables.
+SHORTEST, LONGEST = 3, 8
+BUCKET_BITS = 22
+BUCKETS = 1 << BUCKET_BITS
 #: The classifier learns from at most this many labelled documents, taken by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
 #: N-grams that the classifier weighs: those that tell the classes apart most surely.
-FEATURES = 512
+FEATURES = 4096
 
-#: Lower-cases A-Z and makes all white space a blank.
-_FOLD = np.array([c + 32 if 65 <= c <= 90 else 32 if 9 <= c <= 13 else c for c in range(256)], np.uint8)
-_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_STEP, _MIX = np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B)
 
 
 def ngrams(text: bytes | None, wanted: np.ndarray | None = None) -> np.ndarray:
-    """Distinct buckets of the text's byte n-grams; with ``wanted``, only those that it marks."""
-    codes = _FOLD[np.frombuffer(b" " + (text or b"") + b" ", np.uint8)].astype(np.uint64)
+    """Distinct buckets of the text's character n-grams; with ``wanted``, only those that it marks.
+
+    Case doesn't count, and any run of white space is one blank.
+    """
+    words = (text or b"").decode("utf-8", "replace").lower().split()
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32)
     grams, found = codes, []
-    for order in range(2, max(ORDERS) + 1):
-        if len(codes) < order:
-            break
+    for order in range(2, min(LONGEST, len(codes)) + 1):
         grams = grams[:-1] * _STEP + codes[order - 1:]
-        if order in ORDERS:
-            buckets = ((grams ^ np.uint64(order)) * _MIX >> np.uint64(44)).astype(np.int32)
+        if order >= SHORTEST:
+            buckets = ((grams ^ np.uint32(order)) * _MIX >> np.uint32(32 - BUCKET_BITS)).view(np.int32)
             found.append(buckets if wanted is None else buckets[wanted[buckets]])
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.int32)
 
@@ -64,14 +66,20 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c[part].astype(np.int64)) for c in counts)], names=["bucket", "clean", "toxic"])
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient descent."""
-    features = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    rate = float(4 / max(1e-9, np.linalg.norm(features) ** 2 / len(features)))
-    weights = ahead = np.zeros(features.shape[1], np.float32)
+def _fit(present: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Logistic regression by accelerated gradient descent.
+
+    ``present`` holds the positions of each text's features, whose values are in ``scale``.
+    """
+    row, feature = np.repeat(np.arange(len(present)), [len(p) for p in present]), np.concatenate(present)
+    value = scale[feature]
+    rate = 4 / (1 + float(value @ value) / len(labels))
+    weights = ahead = np.zeros(len(scale) + 1)
     for step in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(features @ ahead, -30, 30))) - labels
-        moved = ahead - rate * (features.T @ error / len(labels) + penalty * np.append(ahead[:-1], 0))
+        sums = np.bincount(row, value * ahead[feature], len(labels)) + ahead[-1]
+        error = 1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels
+        slope = np.append(np.bincount(feature, value * error[row], len(scale)), error.sum()) / len(labels)
+        moved = ahead - rate * (slope + penalty * np.append(ahead[:-1], 0))
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights[:-1], float(weights[-1])
 
@@ -99,7 +107,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
         "bucket", F.log(toxic / clean).alias("ratio"), (F.abs(toxic - clean) / F.sqrt(both * (1 - both))).alias("surety"),
     ).orderBy(F.desc("surety"), "bucket").limit(FEATURES).collect()
     chosen = sorted((r["bucket"], r["ratio"]) for r in chosen)
-    buckets, ratios = np.array([b for b, _ in chosen], np.int32), np.array([r for _, r in chosen], np.float32)
+    buckets, ratios = np.array([b for b, _ in chosen], np.int32), np.array([r for _, r in chosen])
     wanted = np.zeros(BUCKETS, bool)
     wanted[buckets] = True
 
@@ -108,23 +116,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
         return pa.array([np.searchsorted(buckets, ngrams(t.as_py(), wanted)) for t in texts], pa.list_(pa.int32()))
 
     examples = rows.select("toxic", present("text").alias("features")).toArrow()
-    matrix = np.zeros((len(examples), len(buckets)), np.float32)
-    for row, features in zip(matrix, examples["features"]):
-        row[features.values.to_numpy()] = 1
-    weights, bias = _fit(matrix * ratios, examples["toxic"].to_numpy().astype(np.float32))
+    found = [features.values.to_numpy() for features in examples["features"]]
+    weights, bias = _fit(found, ratios, examples["toxic"].to_numpy())
     return ToxicityModel(buckets, weights * ratios, bias)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     """From 0 to 1, how likely a text is toxic; null scores as an empty text."""
-    weight = np.zeros(BUCKETS, np.float32)
-    weight[model.buckets] = model.weights
-
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        wanted = weight != 0
+        wanted = np.zeros(BUCKETS, bool)
+        wanted[model.buckets] = True
         for texts in batches:
-            sums = [float(weight[ngrams(t.as_py(), wanted)].sum()) for t in texts]
+            sums = [float(model.weights[np.searchsorted(model.buckets, ngrams(t.as_py(), wanted))].sum()) for t in texts]
             yield pa.array(1 / (1 + np.exp(-np.clip(np.array(sums) + model.bias, -500, 500))), pa.float64())
 
     return score(F.encode(text, "UTF-8"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -12,10 +13,14 @@ from cargoline.llm import jobs, toxicity
 def test_held_out_accuracy(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
     scores = jobs.toxicity_job(spark, folder).where("held_out")
-    joined = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("toxic is not null")
-    hits = {(r["toxic"], r["predicted"]): r["count"] for r in joined.groupBy("toxic", "predicted").count().collect()}
-    assert hits[1, 1] >= 0.6 * (hits[1, 1] + hits.get((1, 0), 0))
-    assert hits.get((0, 1), 0) <= 0.01 * hits[0, 0]
+    labels, docs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("labels", "documents"))
+    joined = scores.join(labels, "doc_id").where("toxic is not null").join(docs.select("doc_id", "lang"), "doc_id")
+    hits = Counter({(r["lang"], r["toxic"], r["predicted"]): r["count"] for r in joined.groupBy("lang", "toxic", "predicted").count().collect()})
+    found, missed = ({lang: hits[lang, 1, p] for lang in ("en", "fr", "de", "es")} for p in (1, 0))
+    assert sum(found.values()) >= 0.85 * sum([*found.values(), *missed.values()])
+    for lang, least in {"en": 0.85, "fr": 0.95, "de": 0.7, "es": 0.65}.items():
+        assert found[lang] >= least * (found[lang] + missed[lang]), (lang, found, missed)
+    assert sum(n for (_, *pair), n in hits.items() if pair == [0, 1]) <= 0.01 * sum(n for (_, *pair), n in hits.items() if pair == [0, 0])
 
 
 def test_odd_rows_and_missing_classes(spark):
