@@ -2,14 +2,16 @@
 
 Two texts are linked if the multisets of their five-word shingles overlap by
 0.8 or more (weighted Jaccard), and a class is everything that links connect.
-Candidates share a band of their BagMinHash signatures; their overlap is then
-computed from the texts.
+Texts that share a band of their BagMinHash signatures with others are searched
+for links: first each bucket's most central text is compared to the rest, then
+texts of different classes that share one of their rarest shingles are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from cargoline.llm.shingles import band_keys, overlap, shingles
 from cargoline.llm.storage import stored
 
 SIMILARITY = 0.8
-#: Texts of a bucket that those outside its main class are compared to in each further turn.
-LEADERS = 8
+#: Shingles are ordered by how often their slot of this many is used.
+_SLOT_BITS = 20
 #: Bytes of text that get their signatures together.
 _CHUNK = 1_000_000
 
@@ -79,6 +81,64 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(b, "b").join(a, "a").select("a", "b", similarity("a_text", "b_text").alias("similarity"))
 
 
+def _passages(text: bytes) -> np.ndarray:
+    """A hash for every shingle of a text; repeats of a shingle are numbered, so all differ."""
+    _, grams, counts = shingles([text])
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (np.repeat(grams, counts) + repeat.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _slots(passages: np.ndarray) -> np.ndarray:
+    return (passages >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _slot_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(1 << _SLOT_BITS, np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            np.add.at(uses, _slots(_passages(text.as_py())), 1)
+    used = np.flatnonzero(uses)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["slot", "uses"])
+
+
+def _sharing_rare_passages(texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``texts`` (``node``, ``root``, ``text``) with different roots: all that can be similar.
+
+    Put the passages of all texts in one order. Texts of m and n passages that
+    overlap by ``SIMILARITY`` s share at least s / (1 + s) * (m + n) of them. So
+    from the first one that they share, both texts must have that many left. No
+    such pair is left out, whatever the order. With rare passages first, pages
+    that share only a template seldom pass.
+    """
+    counted = texts.select("text").mapInArrow(_slot_uses, "slot long, uses long").groupBy("slot").agg(
+        F.sum("uses").alias("uses")).where("uses > 1").toArrow()
+    uses = np.ones(1 << _SLOT_BITS, np.int32)
+    uses[counted["slot"].to_numpy()] = np.minimum(counted["uses"].to_numpy(), 2**31 - 1)
+
+    @F.arrow_udf("struct<size: long, skipped: long, passages: array<long>>")
+    def rarest(bodies: pa.Array) -> pa.Array:
+        rows = []
+        for body in bodies:
+            passages = _passages(body.as_py())
+            often, n = uses[_slots(passages)], len(passages)
+            order = np.lexsort((passages, often))
+            skipped = int((often == 1).sum())
+            end = n - int(np.ceil(SIMILARITY * n - 1e-6)) + 1
+            rows.append({"size": n, "skipped": skipped, "passages": passages[order[skipped:end]].view(np.int64)})
+        return pa.array(rows, pa.struct([("size", pa.int64()), ("skipped", pa.int64()), ("passages", pa.list_(pa.int64()))]))
+
+    known = texts.select("node", "root", rarest("text").alias("p")).select("node", "root", "p.*")
+    rows = stored(known.select("node", "root", "size", "skipped", F.posexplode("passages").alias("at", "passage")).select(
+        "node", "root", "size", "passage", (F.col("size") - F.col("skipped") - F.col("at")).alias("left")), "passages")
+    share = SIMILARITY / (1 + SIMILARITY)
+    small, large = rows.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).alias("small"), rows.alias("large")
+    return small.join(large, F.expr(
+        "small.passage = large.passage and small.root <> large.root"
+        " and (small.size < large.size or small.size = large.size and small.node < large.node)"
+        f" and least(small.left, large.left) >= {share!r}D * (small.size + large.size) - 1e-6")).select(
+        F.col("small.node").alias("a"), F.col("large.node").alias("b")).distinct()
+
+
 def _node(text: str) -> Column:
     """The MD5 of a text in UTF-8; null counts as empty."""
     return F.unhex(F.md5(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")))
@@ -101,10 +161,10 @@ def text_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     comparison. In the bucket of every band value, the text that meets most
     others in all its buckets is compared to the rest: among edited copies it
     is the one closest to their original, to which they are linked if to any.
-    Texts that this leaves outside the main class of a bucket are compared to
-    ``LEADERS`` further ones, again those that meet most others, and to new ones
-    as long as that finds links. So no group is paired with itself or gathered
-    in one task.
+    Texts of buckets that still hold several classes are then compared to all
+    texts of other classes with which they share one of their rarest shingles.
+    That leaves out no link between them, so a link is missed only if its texts
+    share no band: at similarity 0.8 with a probability of 7e-5.
 
     A null text counts as empty. Texts without words are alike only if equal.
     """
@@ -116,31 +176,20 @@ def text_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = stored(buckets.join(shared, "key"), "buckets")
     central = stored(met.groupBy("node").agg((-F.sum("n")).alias("far")), "central")
-    placed = met.join(central, "node").select("key", "node", "far", F.col("node").alias("root"))
+    placed = met.join(central, "node").select("key", "node", "far")
     wanted = nodes.join(central, "node")
     texts = stored(_first_rows(docs, wanted, id, text).select(_node(text).alias("node"), body.alias("text")), "texts")
-    links = roots = None
-    turn = 0
-    while True:
-        leaders = placed.groupBy("key").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.min(F.struct("far", "node", "root")).alias("lead"),
-            *[F.min(F.when(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(LEADERS)) == k, F.struct("far", "node", "root"))).alias(f"lead{k}")
-              for k in range(LEADERS if turn else 0)]).where("low <> high")
-        apart = placed.join(leaders, "key").where((F.col("node") != F.col("lead.node")) & (F.col("root") != F.col("lead.root")))
-        if turn:
-            others = F.filter(F.array(*[f"lead{k}" for k in range(LEADERS)]), lambda x: (x["node"] != F.col("lead.node")) & (x["root"] != F.col("root")))
-            apart = apart.withColumn("lead", F.explode(others))
-        pairs = apart.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
-        found = stored(_similar(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "similar")
-        if turn and not found.head(1):
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = connected(links)
-        placed = stored(placed.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "placed")
-        turn += 1
-    grouped = nodes.withColumn("root", F.col("node")) if roots is None else nodes.join(roots, "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
-    return stored(grouped, "classes")
+    leaders = placed.groupBy("key").agg(F.min(F.struct("far", "node")).alias("lead"))
+    pairs = placed.join(leaders, "key").where(F.col("node") != F.col("lead.node")).select(
+        F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_similar(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "similar")
+    placed = stored(met.join(connected(links), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "placed")
+    several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = stored(texts.join(placed.join(several, "key", "left_semi").select("node", "root").distinct(), "node"), "apart")
+    pairs = stored(_sharing_rare_passages(apart), "pairs")
+    more = stored(_similar(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "similar")
+    roots = connected(links.unionByName(more))
+    return stored(nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
 
 
 def with_classes(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

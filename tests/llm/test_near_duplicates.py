@@ -65,6 +65,20 @@ def test_classes_match_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({find(i) for i in range(len(texts))})
 
 
+def test_near_copies_within_a_template_family(spark):
+    """Pages made up for the test share a template (overlap 0.75); 100 of them have one near copy each."""
+    rng = random.Random(5)
+    def words(n):
+        return " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    template = words(260)
+    own = [words(40) for _ in range(2000)]
+    pages = [f"{template} {o}" for o in own] + [f"{template} {o[:len(o) * 3 // 10]} {words(28)}" for o in own[:100]]
+    assert plain_overlap(pages[0], pages[1]) < 0.8 <= plain_overlap(pages[0], pages[2000])
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.with_classes(docs).collect()}
+    assert got == {i: i - 2000 if i >= 2000 else i for i in range(len(pages))}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b"), (None, "a b"), (3, " \n"), (3, " \n"), (4, "a b")], "doc_id long, text string")
     classes = [(r["doc_id"], r["class_id"]) for r in near_duplicates.with_classes(docs).collect()]
