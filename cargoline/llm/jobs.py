@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoline.llm import decontamination, language_model, mixture, near_duplicates, packing, quality_rules, sharding, token_counts, toxicity, url_rules
+from cargoline.llm import decontamination, filter_audit, language_model, mixture, near_duplicates, packing, quality_rules, sharding, token_counts, toxicity, url_rules
 from cargoline.llm.numbering import numbered, part_counts, slices
 from cargoline.llm.storage import stored
+from cargoline.operators.relational import lookup
 
 #: Hosts and paths that the URL job allows or blocks.
 URL_RULES = [
@@ -109,3 +110,12 @@ def language_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     model, vocabulary = language_model.train_language_model(docs.where(~F.col("held_out")))
     return language_model.score_texts(docs, model, vocabulary).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def filter_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five quality filters remove from every source at each step of each order."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    labels = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = lookup(filter_audit.with_failures(docs), labels, ["doc_id"])
+    return filter_audit.audit_filters(judged, "part", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
