@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoline.llm import decontamination, filter_audit, language_model, mixture, near_duplicates, packing, quality_rules, sharding, token_counts, toxicity, url_rules
+from cargoline.llm import decontamination, filter_audit, language_model, mixture, near_duplicates, packing, quality_rules, secret_formats, sharding, token_counts, toxicity, url_rules
 from cargoline.llm.numbering import numbered, part_counts, slices
 from cargoline.llm.storage import stored
 from cargoline.operators.relational import lookup
@@ -119,3 +119,15 @@ def filter_audit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     judged = lookup(filter_audit.with_failures(docs), labels, ["doc_id"])
     return filter_audit.audit_filters(judged, "part", {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def secret_scan_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets in every document: how many each rule finds, and where all of them are."""
+    found = secret_formats.find_secrets(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    by_rule = F.filter("spans", lambda x: x["kind"] != secret_formats.BY_FORMAT)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_formats.RULES]
+    return found.select("doc_id", *counts, F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
