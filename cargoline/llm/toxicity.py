@@ -7,7 +7,7 @@ weighs the scaled features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ from cargoline.llm.storage import stored
 SHORTEST, LONGEST = 3, 8
 BUCKET_BITS = 22
 BUCKETS = 1 << BUCKET_BITS
+#: Buckets whose counts travel together.
+BLOCK = 1 << 16
 #: The classifier learns from at most this many labelled documents, taken by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
 #: N-grams that the classifier weighs: those that tell the classes apart most surely.
@@ -55,15 +57,29 @@ class ToxicityModel:
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, the texts of each class that contain it, summed within a task."""
+    """Per block of buckets, the texts of each class that contain each, summed within a task."""
     counts = np.zeros((2, BUCKETS), np.int32)
     for batch in batches:
         for text, toxic in zip(*batch.columns):
             counts[int(toxic.as_py())][ngrams(text.as_py())] += 1
-    used = np.flatnonzero(counts.any(axis=0))
-    for start in range(0, len(used), 100_000):
-        part = used[start:start + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(c[part].astype(np.int64)) for c in counts)], names=["bucket", "clean", "toxic"])
+    for block in range(0, BUCKETS, BLOCK):
+        part = counts[:, block:block + BLOCK]
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([part.tobytes()])], names=["block", "counts"])
+
+
+def _surest(clean_texts: int, toxic_texts: int) -> Callable[[pa.Table], pa.Table]:
+    """Picks the buckets of a block that tell the classes apart most surely, with their log ratio."""
+    def choose(parts: pa.Table) -> pa.Table:
+        clean, toxic = sum(np.frombuffer(c.as_py(), np.int32) for c in parts["counts"]).reshape(2, BLOCK)
+        in_clean, in_toxic = (clean + 1) / (clean_texts + 2), (toxic + 1) / (toxic_texts + 2)
+        both = (clean + toxic + 1) / (clean_texts + toxic_texts + 2)
+        surety = np.where(clean + toxic > 0, np.abs(in_toxic - in_clean) / np.sqrt(both * (1 - both)), -1.0)
+        best = np.argsort(-surety, kind="stable")[:FEATURES]
+        best = best[surety[best] >= 0]
+        return pa.table({"bucket": best + parts["block"][0].as_py(), "ratio": np.log(in_toxic / in_clean)[best], "surety": surety[best]})
+
+    return choose
 
 
 def _fit(present: list[np.ndarray], scale: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
@@ -100,12 +116,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     bias = float(np.log((n.get(1, 0) + 1) / (n.get(0, 0) + 1)))
     if len(n) < 2:
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), bias)
-    clean, toxic = (F.col("clean") + 1) / (n[0] + 2), (F.col("toxic") + 1) / (n[1] + 2)
-    both = (F.col("clean") + F.col("toxic") + 1) / (n[0] + n[1] + 2)
-    chosen = rows.mapInArrow(_frequencies, "bucket long, clean long, toxic long").groupBy("bucket").agg(
-        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).select(
-        "bucket", F.log(toxic / clean).alias("ratio"), (F.abs(toxic - clean) / F.sqrt(both * (1 - both))).alias("surety"),
-    ).orderBy(F.desc("surety"), "bucket").limit(FEATURES).collect()
+    chosen = rows.mapInArrow(_frequencies, "block long, counts binary").groupBy("block").applyInArrow(
+        _surest(n[0], n[1]), "bucket long, ratio double, surety double").orderBy(F.desc("surety"), "bucket").limit(FEATURES).collect()
     chosen = sorted((r["bucket"], r["ratio"]) for r in chosen)
     buckets, ratios = np.array([b for b, _ in chosen], np.int32), np.array([r for _, r in chosen])
     wanted = np.zeros(BUCKETS, bool)
