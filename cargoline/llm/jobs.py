@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoline.llm import decontamination, filter_audit, language_model, mixture, near_duplicates, packing, quality_rules, secret_formats, sharding, token_counts, toxicity, url_rules
-from cargoline.llm.numbering import numbered, part_counts, slices
+from cargoline.llm.numbering import SLICES, numbered, part_counts
 from cargoline.llm.storage import stored
 from cargoline.operators.relational import lookup
 
@@ -42,7 +42,8 @@ def quality_ledger_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def url_verdicts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The longest fitting rule and the verdict for every page's URL."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(value).alias(name) for name, value in zip(("host", "path", "verdict"), rule)]) for rule in URL_RULES])))
     return url_rules.judge_urls(_table(spark, sf_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -57,10 +58,10 @@ def metadata_shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     body = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     sized = docs.select("doc_id", "source", "lang", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(body).alias("text_crc32"))
-    place = sharding.coordinates(sized, ["size", "source", "lang"], F.xxhash64("doc_id", "text_crc32"))
-    rows = stored(sized.select("doc_id", "size", "text_crc32", place.alias("__at"), F.col("size").alias("__weight")), "shards")
+    placed = sharding.with_coordinates(sized, ["size", "source", "lang"], F.xxhash64("doc_id", "text_crc32"))
+    rows = stored(placed.select("doc_id", "size", "text_crc32", "__at", F.col("size").alias("__weight")), "shards")
     sharded = sharding.assign_shards(rows, sharding.fit_tree(rows, SHARDS)).withColumn(
-        "__part", F.pmod(F.xxhash64("doc_id"), F.lit(slices(docs))).cast("int"))
+        "__part", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).cast("int"))
     order = [F.col("doc_id"), F.col("text_crc32"), F.col("size")]
     return numbered(sharded, part_counts(sharded, "shard", "__part"), "shard", "__part", order, "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

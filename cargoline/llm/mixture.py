@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoline.llm.numbering import numbered, part_counts, slices
+from cargoline.llm.numbering import SLICES, numbered, part_counts
 from cargoline.llm.storage import stored
 from cargoline.llm.words import word_count
 
@@ -54,13 +54,12 @@ def mix_sources(
     own. Repeated rows are sampled each for itself. Columns of the four names
     are replaced.
     """
-    n = slices(docs)
     octave = F.floor(4 * F.log2(F.col("size") + 1)).cast("int")
     sized = docs.drop("source_size", "target", "copies").withColumns({
         "size": word_count(F.col(text)),
         "__source": F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")),
         "__identity": F.xxhash64(F.lit(seed), F.col(id), F.col(text)),
-    }).withColumn("__part", octave * n + F.pmod("__identity", F.lit(n)).cast("int"))
+    }).withColumn("__part", octave * SLICES + F.pmod("__identity", F.lit(SLICES)).cast("int"))
     parts = stored(part_counts(sized, "__source", "__part", F.sum("size").alias("size")), "mixture")
     sizes = parts.groupBy(F.when(F.col("__source") != "", F.substring("__source", 2, 2**31 - 1)).alias("source")).agg(
         F.sum("size").alias("source_size"))

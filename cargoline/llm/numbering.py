@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def slices(df: DataFrame) -> int:
-    """How many hash slices a group is dealt into: as many as the session shuffles into."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Hash slices that a large group is dealt into. The number is fixed, so that the order of rows in a group depends on no setting.
+SLICES = 256
 
 
 def part_counts(df: DataFrame, group: str, part: str, *sums: Column) -> DataFrame:

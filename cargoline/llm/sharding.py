@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cargoline.llm.numbering import numbered, part_counts
+from cargoline.llm.storage import stored
+from cargoline.operators.relational import lookup
+
 BINS = 4096
 _TIE_BITS = 20
 
@@ -29,31 +33,46 @@ class Split:
     most: int
 
 
-def coordinates(docs: DataFrame, dimensions: Sequence[str], identity: Column) -> Column:
-    """An array with one whole number per dimension that sorts as its values do.
+def value_ranks(docs: DataFrame, name: str) -> DataFrame:
+    """Every value of a column but null, and its ``rank`` from 1 in sorted order.
+
+    The values are sorted by ranges, so any number of them may differ.
+    """
+    values = stored(docs.where(F.col(name).isNotNull()).select(name).distinct().repartitionByRange(name).withColumns(
+        {"__all": F.lit(0), "__part": F.spark_partition_id()}), "values")
+    ranked = numbered(values, part_counts(values, "__all", "__part"), "__all", "__part", [F.col(name)], "rank")
+    return ranked.select(name, (F.col("rank") + 1).alias("rank"))
+
+
+def with_coordinates(docs: DataFrame, dimensions: Sequence[str], identity: Column) -> DataFrame:
+    """Add ``__at``, an array with one whole number per dimension that sorts as its values do.
 
-    Numbers are placed by logarithm and texts by their first five bytes; null
-    is lowest. The low bits come from a hash of ``identity``, so a value that
-    many rows share can still be cut anywhere.
+    Numbers are placed by logarithm and texts by their rank among all values;
+    null is lowest. The low bits come from a hash of ``identity``, so a value
+    that many rows share can still be cut anywhere.
     """
-    def place(name: str) -> Column:
+    places = []
+    for i, name in enumerate(dimensions):
         if isinstance(docs.schema[name].dataType, StringType):
-            start = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 5)), 10, "0")
-            value = F.conv(start, 16, 10).cast("long")
+            docs = lookup(docs, value_ranks(docs, name).withColumnRenamed("rank", f"__rank{i}"), [name])
+            value = F.col(f"__rank{i}")
         else:
             value = (F.log2(F.greatest(F.col(name), F.lit(0)) + 1) * (1 << 34)).cast("long")
-        return F.coalesce(value, F.lit(0)) * (1 << _TIE_BITS) + F.pmod(identity, F.lit(1 << _TIE_BITS))
+        places.append(F.coalesce(value, F.lit(0)) * (1 << _TIE_BITS) + F.pmod(identity, F.lit(1 << _TIE_BITS)))
+    return docs.withColumn("__at", F.array(*places)).drop(*[f"__rank{i}" for i in range(len(dimensions))])
+
 
-    return F.array(*[place(d) for d in dimensions])
+def _by_shard(values: dict[int, float], kind: str) -> Column:
+    """The value of a row's shard, from one literal array in the plan; null for shards without one."""
+    known = ", ".join(str(values.get(shard, "null")) for shard in range(max(values, default=0) + 1))
+    return F.expr(f"get(cast(array({known}) as array<{kind}>), __shard)")
 
 
 def _descend(rows: DataFrame, splits: Sequence[Split]) -> DataFrame:
-    """Move rows one level down. There is one split per node, so the table of splits stays small."""
-    table = rows.sparkSession.createDataFrame(
-        [(s.first, s.upper, s.dimension, s.most) for s in splits], "__shard int, __upper int, __dimension int, __most long")
-    beyond = F.get("__at", F.col("__dimension")) > F.col("__most")
-    return rows.join(F.broadcast(table), "__shard", "left").withColumn(
-        "__shard", F.when(beyond, F.col("__upper")).otherwise(F.col("__shard"))).drop("__upper", "__dimension", "__most")
+    """Move rows one level down. There is at most one split per shard."""
+    dimension, most, upper = (
+        _by_shard({s.first: getattr(s, name) for s in splits}, kind) for name, kind in (("dimension", "int"), ("most", "long"), ("upper", "int")))
+    return rows.withColumn("__shard", F.when(F.get("__at", dimension) > most, upper).otherwise(F.col("__shard")))
 
 
 def _medians(rows: DataFrame, nodes: dict[int, dict], slack: float) -> dict[int, int]:
@@ -66,14 +85,14 @@ def _medians(rows: DataFrame, nodes: dict[int, dict], slack: float) -> dict[int,
     """
     found: dict[int, int] = {}
     while nodes:
-        table = rows.sparkSession.createDataFrame(
-            [(n, x["dimension"], x["low"], x["high"], (x["high"] - x["low"]) // BINS + 1, float(x["goal"])) for n, x in nodes.items()],
-            "__shard int, dimension int, low long, high long, width long, goal double")
-        at = F.get("__at", F.col("dimension"))
+        of = lambda name, kind: _by_shard({n: x[name] for n, x in nodes.items()}, kind)
+        at = F.get("__at", of("dimension", "int"))
+        placed = rows.select("__shard", "__weight", at.alias("at"), of("low", "long").alias("lowest"), of("high", "long").alias("highest"))
         bins = (
-            rows.join(F.broadcast(table), "__shard").withColumn("at", at).where("at between low and high")
-            .groupBy("__shard", "goal", F.floor((F.col("at") - F.col("low")) / F.col("width")).alias("bin"))
+            placed.where("at between lowest and highest")
+            .groupBy("__shard", F.expr(f"(at - lowest) div ((highest - lowest) div {BINS} + 1)").alias("bin"))
             .agg(F.sum("__weight").cast("double").alias("weight"), F.min("at").alias("low"), F.max("at").alias("high"))
+            .withColumn("goal", of("goal", "double"))
         )
         upto = F.sum("weight").over(Window.partitionBy("__shard").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
         middle = bins.withColumn("upto", upto).where("upto >= goal").groupBy("__shard").agg(

@@ -44,6 +44,25 @@ def test_targets_and_taken_words(docs):
     assert mixed.count() == docs.count()
 
 
+def test_result_depends_on_no_setting(spark, docs):
+    setting = "spark.sql.shuffle.partitions"
+    before, found = spark.conf.get(setting), []
+    for n in (8, 16):
+        spark.conf.set(setting, n)
+        found.append(sorted(map(repr, mixture.mix_sources(docs).select("doc_id", "source", "size", "copies").collect())))
+    spark.conf.set(setting, before)
+    assert found[0] == found[1]
+
+
+def test_every_size_is_represented_alike(docs):
+    """Within any stretch of sizes, a source's documents come as often as its target asks for, give or take few."""
+    rows = mixture.mix_sources(docs).where("source = 's1'").orderBy("size").collect()
+    rate = rows[0]["target"] / rows[0]["source_size"]
+    for start in range(0, len(rows) - 100, 100):
+        part = rows[start:start + 100]
+        assert abs(sum(r["copies"] for r in part) - rate * len(part)) < 8
+
+
 def test_reruns_agree_and_copies_are_written_out(docs):
     first, again = (mixture.mix_sources(d).select("doc_id", "copies") for d in (docs, docs.repartition(5)))
     assert first.exceptAll(again).count() == 0
