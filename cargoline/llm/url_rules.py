@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargoline.llm.numbering import slices
+from cargoline.llm.numbering import SLICES
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -64,6 +64,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     Each distinct URL is placed once under each of its host suffixes that
     carry rules. A suffix with many URLs is dealt over as many sweeps as its
     share of all URLs calls for, each with its own copy of that host's rules.
+    The rows are dealt by sweep explicitly: Spark would otherwise keep those of
+    one host together, as the join with the host's share leaves them.
     """
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
     urls = judged.select("host", "path").distinct()
@@ -74,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         "host", "path", F.explode(F.transform(F.sequence(F.lit(1), labels), lambda n: _site(F.col("host"), n))).alias("site"))
     points = points.join(stacks.select("site").distinct(), "site", "left_semi")
     total = max(1, urls.count())
-    share = points.groupBy("site").agg(F.ceil(F.count(F.lit(1)) * slices(pages) / total).cast("int").alias("sweeps"))
+    share = points.groupBy("site").agg(F.ceil(F.count(F.lit(1)) * SLICES / total).cast("int").alias("sweeps"))
 
     begun = stacks.join(share, "site").select(
         "site", F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1)).alias("sweep"), "path", "stack",
@@ -83,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         "site", F.pmod(F.xxhash64("host", "path"), F.col("sweeps")).cast("int").alias("sweep"), "path",
         F.lit(None).cast(stacks.schema["stack"].dataType).alias("stack"), "host")
     sweep = Window.partitionBy("site", "sweep").orderBy("path", F.col("host").isNotNull())
-    open_here = begun.unionByName(placed).withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
+    open_here = begun.unionByName(placed).repartition("site", "sweep").withColumn("stack", F.last("stack", ignorenulls=True).over(sweep))
     fitting = open_here.where("host is not null").select("host", "path", F.array_max(
         F.filter("stack", lambda x: F.startswith(F.col("path"), x["path"]))).alias("entry"))
     best = fitting.groupBy("host", "path").agg(F.max("entry").alias("__entry"))

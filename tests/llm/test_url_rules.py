@@ -36,3 +36,20 @@ def test_no_pages_or_no_rules(spark):
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
     assert [r["verdict"] for r in url_rules.judge_urls(pages, rules.limit(0), default="block").collect()] == ["block"]
+
+
+def test_one_large_site_is_swept_in_many_tasks(spark):
+    """Without broadcasts, the rows of one host still don't stay together."""
+    pages = spark.range(20000).selectExpr("id as page_id", "concat('http://www.example.com/', if(id % 2 = 0, 'de/', 'fr/'), id) as url")
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        judged = url_rules.judge_urls(pages, rules)
+        assert judged.where("verdict = 'block'").count() == 10000
+        assert re.search(r"hashpartitioning\(site#\d+, sweep#\d+", judged._jdf.queryExecution().executedPlan().toString())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
