@@ -409,7 +409,7 @@ def stream_refresh_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     of the order stream; return the shipping fact once the stream is drained."""
     store = new_store(spark, "stream_refresh_marts")
     raw = read_raw_feed(spark, table_path(folder, "order_feed"))
-    store.overwrite(RF.RAW_TABLE, raw)
+    store.overwrite(RF.RAW_TABLE, raw, key="Order_Item_Id")
     RF.initial_build(store, store.read(RF.RAW_TABLE))
     messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
     SM.refresh_from_stream(messages, store, f"{store.root}/_checkpoint").awaitTermination()
@@ -429,7 +429,7 @@ def stream_upsert_raw_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every micro-batch of decoded messages into the raw table (the
     order feed to start with) by item id; return the raw table afterwards."""
     store = new_store(spark, "stream_upsert_raw")
-    store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(folder, "order_feed")))
+    store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(folder, "order_feed")), key="Order_Item_Id")
     messages = file_stream(spark, single_file_glob(folder, "order_messages"), MESSAGES_SCHEMA)
     SM.upsert_from_stream(messages, store, f"{store.root}/_checkpoint").awaitTermination()
     return store.read(RF.RAW_TABLE)
@@ -441,6 +441,16 @@ def headline_kpis_by_market_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.kpis_by(feed_orders(spark, folder, "market", "order_status", "delay_between_real_scheduled"), ["market"])
 
 
+def expire_table_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild staging and the marts after a later batch, then delete the data
+    files that the current tables don't use; what each table holds afterwards."""
+    store = new_store(spark, "expire_table_versions")
+    RF.initial_build(store, read_raw_feed(spark, table_path(folder, "order_feed")))
+    RF.merge_into_staging(store, staged_feed(spark, folder, "order_updates"))
+    RF.full_refresh(store)
+    return RF.expire_versions(store)
+
+
 def staging_mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Order items whose lines or sales differ between staging and the
     order-item fact after a later batch was merged and the marts refreshed."""

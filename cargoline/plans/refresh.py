@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cargoline.operators import quality as Q
-from cargoline.operators.relational import one_row_per_key, split_null_keys, upsert_by_key
+from cargoline.operators.relational import first_per_key, split_null_keys
 from cargoline.plans import quality as QA
 from cargoline.plans.dimensions import dim_date
 from cargoline.plans.model import MART_NAMES, STAGING_TABLE, refresh_marts, stored_marts
@@ -27,8 +27,10 @@ from cargoline.plans.staging import stage_raw
 from cargoline.sources.tables import TableStore
 
 REJECTS_TABLE = "stg_supply_chain_rejects"
-#: The rows of the latest merge, which the marts are refreshed from.
+#: Every merged batch, one version each; the marts are refreshed from them.
 CHANGES_TABLE = "stg_supply_chain_changes"
+#: The last version of the changes that all marts hold.
+REFRESHED_TABLE = "mart_refreshes"
 
 log_of_steps = logging.getLogger(__name__)
 
@@ -40,26 +42,61 @@ class MergeResult:
     rejects: DataFrame
 
 
+def first_by_columns(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the first by its columns, left to right, nulls last."""
+    return first_per_key(rows, [key], [c for c in rows.columns if c != key])
+
+
 def merge_into_staging(store: TableStore, batch: DataFrame, key: str = "order_item_id") -> MergeResult:
     """Upsert staged batch rows into the stored staging table by ``key``.
 
     Rows without a key are set aside in a rejects table, unless it holds them
-    already. The batch is cleaned and stored once. Exact repeats
-    collapse, and among differing rows with one key the lowest by all columns
-    is kept. Stored rows with other keys, including repeated rows and rows
+    already. The batch is cleaned and stored once. Exact repeats collapse, and
+    among differing rows with one key the first by its columns is kept, nulls
+    last. Stored rows with other keys, including repeated rows and rows
     without a key, stay unchanged; nothing is deleted. Merging the same batch
-    again changes nothing.
+    again changes nothing. Only the parts of staging that hold keys of the
+    batch are read and rewritten.
     """
     keyed, unkeyed = split_null_keys(batch, key)
-    changes = store.overwrite(CHANGES_TABLE, one_row_per_key(keyed, key))
+    changes = store.overwrite(CHANGES_TABLE, first_by_columns(keyed, key))
     known = store.read(REJECTS_TABLE) if store.exists(REJECTS_TABLE) else unkeyed.limit(0)
     rejects = store.append(REJECTS_TABLE, unkeyed.exceptAll(known))
-    if store.exists(STAGING_TABLE):
-        merged = upsert_by_key(store.read(STAGING_TABLE), changes, key)
-    else:
-        merged = changes
-    staging = store.overwrite(STAGING_TABLE, merged)
-    return MergeResult(staging=staging, changes=changes, rejects=rejects)
+    return MergeResult(staging=store.merge(STAGING_TABLE, changes, key), changes=changes, rejects=rejects)
+
+
+def _record_refresh(store: TableStore, version: int) -> None:
+    store.overwrite(REFRESHED_TABLE, store.spark.range(version, version + 1).toDF("changes_version"))
+
+
+def _last_change(store: TableStore) -> int:
+    return max((v.number for v in store.versions(CHANGES_TABLE)), default=0)
+
+
+def refresh_from_changes(store: TableStore, staged: bool = False, key: str = "order_item_id") -> dict[str, DataFrame]:
+    """Carry every batch that the marts lack into them, oldest first; returns the marts.
+
+    A batch counts as carried once all marts have taken its rows, which is
+    recorded in one small table. If a refresh stops halfway, in staging or
+    between two marts, call this before merging the next batch: it starts with
+    the failed one again, and merging and adding unseen keys change nothing
+    where they were done before. ``staged`` tells that staging holds them all.
+    """
+    done = store.read(REFRESHED_TABLE).first()[0] if store.exists(REFRESHED_TABLE) else 0
+    for version in store.versions(CHANGES_TABLE):
+        if version.number > done:
+            changes = store.spark.read.parquet(version.folder)
+            staging = store.read(STAGING_TABLE) if staged else store.merge(STAGING_TABLE, changes, key)
+            refresh_marts(store, changes, incremental=True, calendar=dim_date(staging))
+            _record_refresh(store, version.number)
+    return stored_marts(store)
+
+
+def merge_and_refresh(store: TableStore, batch: DataFrame) -> dict[str, DataFrame]:
+    """Merge staged rows into staging and add their unseen keys to the marts, after whatever an earlier refresh left undone."""
+    refresh_from_changes(store)
+    merge_into_staging(store, batch)
+    return refresh_from_changes(store, staged=True)
 
 
 def build_staging(store: TableStore, raw: DataFrame, lenient: bool = False) -> DataFrame:
@@ -77,16 +114,32 @@ def incremental_refresh(store: TableStore, batch_raw: DataFrame) -> dict[str, Da
     """Merge a later raw batch into staging and append unseen mart keys.
 
     Mart candidates come from the merged batch rows only; the calendar is
-    regenerated from the whole merged staging.
+    regenerated from the whole merged staging. Batches of earlier refreshes
+    that failed are carried into the marts first.
     """
-    merged = merge_into_staging(store, stage_raw(batch_raw))
-    changes = merged.changes
-    return refresh_marts(store, changes, incremental=True, calendar=dim_date(merged.staging))
+    return merge_and_refresh(store, stage_raw(batch_raw))
 
 
 def full_refresh(store: TableStore) -> dict[str, DataFrame]:
     """Rebuild every mart from the stored staging, replacing the old tables."""
-    return refresh_marts(store, store.read(STAGING_TABLE), incremental=False)
+    marts = refresh_marts(store, store.read(STAGING_TABLE), incremental=False)
+    _record_refresh(store, _last_change(store))
+    return marts
+
+
+def expire_versions(store: TableStore) -> DataFrame:
+    """Delete the data of staging and the marts that refreshes have superseded.
+
+    One row per table: its rows, the data files removed, and superseded files
+    still there (those of other runs, which only they may delete).
+    """
+    parts = []
+    for name in [STAGING_TABLE, *MART_NAMES]:
+        removed = store.expire(name)
+        parts.append(store.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(removed).cast("long").alias("files_removed"),
+            F.lit(sum(store.superseded(name).values())).cast("long").alias("files_stale")))
+    return Q.union_all(parts)
 
 
 STEP_SCHEMA = T.StructType(
@@ -164,6 +217,7 @@ def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed
 
 BRONZE_TABLE = "bronze_supply_chain"
 RAW_TABLE = "raw_supply_chain"
+RAW_BATCH_TABLE = "raw_supply_chain_batch"
 RAW_REJECTS_TABLE = "raw_supply_chain_rejects"
 
 
@@ -178,12 +232,8 @@ def medallion_refresh(store: TableStore, bronze_rows: DataFrame, key: str = "Ord
     bronze = store.overwrite(BRONZE_TABLE, bronze_rows)
     keyed, unkeyed = split_null_keys(bronze, key)
     store.overwrite(RAW_REJECTS_TABLE, unkeyed)
-    batch = one_row_per_key(keyed, key)
-    if store.exists(RAW_TABLE):
-        raw = upsert_by_key(store.read(RAW_TABLE), batch, key)
-    else:
-        raw = batch
-    raw = store.overwrite(RAW_TABLE, raw)
+    batch = store.overwrite(RAW_BATCH_TABLE, first_by_columns(keyed, key))
+    raw = store.merge(RAW_TABLE, batch, key)
     stg = build_staging(store, raw, lenient=True)
     refresh_marts(store, stg, incremental=True)
     tables = [BRONZE_TABLE, RAW_TABLE, RAW_REJECTS_TABLE, STAGING_TABLE, *MART_NAMES]

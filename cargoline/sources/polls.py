@@ -60,9 +60,9 @@ def all_orders_per_poll(polls: DataFrame) -> DataFrame:
 
 
 def shown_items(polls: DataFrame) -> DataFrame:
-    """Every poll with the item id it shows (null when it shows none) and that
-    order's record as JSON, in one pass over the polls."""
+    """Every poll with its time, the item id it shows (null when it shows none)
+    and that order's record as JSON, in one pass over the polls."""
     last = F.try_element_at(_orders(F.col("body")), F.lit(-1))
     shown = F.when(F.col("http_status") == 200, _field(last, "Order_Item_Id", "bigint"))
     return polls.select(
-        "feed_id", "poll_seq", shown.alias("shown"), F.when(shown.isNotNull(), F.to_json(last)).alias("record"))
+        "feed_id", "poll_seq", "polled_at", shown.alias("shown"), F.when(shown.isNotNull(), F.to_json(last)).alias("record"))

@@ -5,84 +5,146 @@ full overwrite writes the next version and readers switch to it once the
 write has committed (``_SUCCESS`` present), so a job may rebuild a table from
 its own current version without copying it first, and a failed write leaves
 the previous version in place. Appends add files to the current version.
-Older versions are kept for inspection and rollback.
+
+A table that batches are merged into is cut into buckets by a hash of its key.
+A merge reads and rewrites only the buckets that hold keys of the batch, as a
+version of its own (``v000002-merge``); of every bucket, the latest version
+counts. A merge therefore costs what its buckets hold, not what the table holds.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cargoline.operators.relational import upsert_by_key
+
+#: Buckets of tables that batches are merged into. More make small batches
+#: cheaper and files smaller; a table keeps the number it was written with.
+BUCKETS = 32
+
+_VERSION = re.compile(r"v(\d+)(-merge)?")
+_BUCKET = re.compile(r"(__bucket_of_(\d+))=\d+")
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-_PREFIX = "v"
-_DIGITS = 6
+class Version(NamedTuple):
+    """A committed version; a merge holds only the buckets that it rewrote."""
+
+    number: int
+    merge: bool
+    folder: str
+
+
+def _bucket(key: str, count: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(count))
 
 
 class TableStore:
     """Named Parquet tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+        self._made: set[str] = set()
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _versions(self, name: str) -> list[int]:
+    def _folders_in(self, path: str) -> list[str]:
+        """Names of the folders in a folder; none if it doesn't exist."""
+        fs, p = self._fs(path)
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+    def versions(self, name: str) -> list[Version]:
         """Committed versions of a table, oldest first."""
-        fs, p = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
         out = []
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(_PREFIX) and leaf[len(_PREFIX):].isdigit():
-                sfs, success = self._fs(f"{status.getPath().toString()}/_SUCCESS")
-                if sfs.exists(success):
-                    out.append(int(leaf[len(_PREFIX):]))
+        for leaf in self._folders_in(f"{self.root}/{name}"):
+            match = _VERSION.fullmatch(leaf)
+            folder = f"{self.root}/{name}/{leaf}"
+            if match:
+                fs, success = self._fs(f"{folder}/_SUCCESS")
+                if fs.exists(success):
+                    out.append(Version(int(match[1]), bool(match[2]), folder))
         return sorted(out)
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/{_PREFIX}{version:0{_DIGITS}d}"
-
-    def path(self, name: str) -> str:
-        """The folder of the table's current version."""
-        versions = self._versions(name)
+    def _current(self, name: str) -> dict[str, str]:
+        """Where the table's rows lie now: one folder per bucket, or one for all under an empty name."""
+        versions = self.versions(name)
         if not versions:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self._version_path(name, versions[-1])
+        full = max(i for i, v in enumerate(versions) if not v.merge)
+        found: dict[str, str] = {}
+        for version in versions[full:]:
+            found |= {b: f"{version.folder}/{b}" for b in self._folders_in(version.folder) if _BUCKET.fullmatch(b)}
+        return found or {"": versions[full].folder}
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self.versions(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name)
-        return self.spark.createDataFrame([], schema)
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's rows and schema with a new version; returns it."""
-        versions = self._versions(name)
-        target = self._version_path(name, (versions[-1] + 1) if versions else 1)
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.spark.read.parquet(*self._current(name).values())
+
+    def _write(self, name: str, df: DataFrame, key: str | None, count: int, merge: bool = False) -> None:
+        """Write a version; with a key, each bucket in as many files as its size asks for."""
+        versions = self.versions(name)
+        target = f"{self.root}/{name}/v{(versions[-1].number if versions else 0) + 1:06d}{'-merge' if merge else ''}"
+        self._made.add(target)
+        if key is None:
+            df.write.mode("overwrite").parquet(target)
+            return
+        column = f"__bucket_of_{count}"
+        dealt = df.withColumn(column, _bucket(key, count)).hint("rebalance", column)
+        dealt.write.mode("overwrite").partitionBy(column).parquet(target)
+        if not self._folders_in(target):
+            # Without rows there are no buckets; an empty file keeps the columns.
+            df.limit(0).write.mode("overwrite").parquet(target)
+
+    def overwrite(self, name: str, df: DataFrame, key: str | None = None) -> DataFrame:
+        """Replace the table's rows and schema with a new version; returns it.
+
+        Give the ``key`` of a table that batches will be merged into.
+        """
+        self._write(name, df, key, self.buckets)
+        return self.read(name)
+
+    def merge(self, name: str, changes: DataFrame, key: str) -> DataFrame:
+        """Replace the rows whose key occurs in ``changes`` and insert new keys; returns the table.
+
+        ``changes`` is a stored table with one row per key and no null key.
+        Only the buckets of its keys are read and rewritten. A table without
+        buckets is rewritten into some once. Merging the same rows again
+        changes nothing, so a merge that failed is simply repeated.
+        """
+        if not self.exists(name):
+            return self.overwrite(name, changes, key)
+        current = self._current(name)
+        layout = _BUCKET.fullmatch(next(iter(current)))
+        if not layout:
+            return self.overwrite(name, upsert_by_key(self.read(name), changes, key), key)
+        count = int(layout[2])
+        touched = [f"{layout[1]}={r[0]}" for r in changes.select(_bucket(key, count)).distinct().collect()]
+        held = [current[b] for b in touched if b in current]
+        if touched:
+            rows = upsert_by_key(self.spark.read.parquet(*held), changes, key) if held else changes
+            self._write(name, rows, key, count, merge=True)
+        return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the current version, creating the table when absent."""
+        """Add rows to the current version, creating the table when absent.
+
+        Tables with buckets take new rows by ``merge``.
+        """
         if not self.exists(name):
             return self.overwrite(name, df)
-        target = self.path(name)
-        df.write.mode("append").parquet(target)
-        return self.spark.read.parquet(target)
+        df.write.mode("append").parquet(self._current(name)[""])
+        return self.read(name)
 
     def insert_new_keys(self, name: str, candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the candidate rows whose key the table lacks.
@@ -102,3 +164,40 @@ class TableStore:
         present = self.read(name).select(*keys).join(wanted, keys, "left_semi")
         fresh = candidates.join(present, keys, "left_anti")
         return self.append(name, fresh.select(*candidates.columns))
+
+    def _data_files(self, path: str) -> int:
+        fs, p = self._fs(path)
+        files, n = fs.listFiles(p, True), 0
+        while files.hasNext():
+            n += files.next().getPath().getName().endswith(".parquet")
+        return n
+
+    def superseded(self, name: str) -> dict[str, int]:
+        """Folders that the current table doesn't use, with their number of data files."""
+        used = set(self._current(name).values())
+        found = {}
+        for leaf in self._folders_in(f"{self.root}/{name}"):
+            folder = f"{self.root}/{name}/{leaf}"
+            inside = [f"{folder}/{b}" for b in self._folders_in(folder) if _BUCKET.fullmatch(b)]
+            if folder not in used and not used & set(inside):
+                found[folder] = self._data_files(folder)
+            else:
+                found |= {b: self._data_files(b) for b in inside if b not in used}
+        return found
+
+    def expire(self, name: str) -> int:
+        """Delete the superseded data that this store has written itself; returns the number of data files.
+
+        Versions left by other runs stay. Only folders that no reader of the
+        current table opens are deleted, in any order, so an interrupted run
+        leaves every table readable and the next one goes on. Readers of an
+        older version must have ended.
+        """
+        removed = 0
+        for folder, files in self.superseded(name).items():
+            version = folder if folder in self._made else folder.rsplit("/", 1)[0]
+            if version in self._made:
+                fs, p = self._fs(folder)
+                fs.delete(p, True)
+                removed += files
+        return removed

@@ -11,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoline.operators.relational import one_row_per_key, split_null_keys, upsert_by_key
-from cargoline.plans.dimensions import dim_date
-from cargoline.plans.model import refresh_marts
-from cargoline.plans.refresh import RAW_TABLE, merge_into_staging
+from cargoline.operators.relational import one_row_per_key, split_null_keys
+from cargoline.plans.refresh import RAW_BATCH_TABLE, RAW_TABLE, merge_and_refresh
 from cargoline.plans.staging import stage_raw
 from cargoline.schemas import RAW_NAMES
 from cargoline.sources.csv_feed import typed_from_text
@@ -78,12 +76,13 @@ def landed(spark: SparkSession, landing: str, rejected: bool) -> DataFrame:
 
 def upsert_raw(store: TableStore, rows: DataFrame, key: str = "Order_Item_Id") -> DataFrame:
     """Upsert decoded raw rows into the stored raw table by item id; the latest
-    arrival of an item within the batch wins. Returns the batch rows kept."""
+    arrival of an item within the batch wins. Returns the batch rows kept.
+    Only the buckets of the raw table that hold these items are rewritten."""
     keyed, _ = split_null_keys(rows, key)
     batch = one_row_per_key(keyed, key, latest_by=["arrival_ts", "topic_partition", "msg_offset"])
-    merged = upsert_by_key(store.read(RAW_TABLE), batch.select(*RAW_NAMES), key)
-    store.overwrite(RAW_TABLE, merged)
-    return batch.select(*RAW_NAMES)
+    kept = store.overwrite(RAW_BATCH_TABLE, batch.select(*RAW_NAMES))
+    store.merge(RAW_TABLE, kept, key)
+    return kept
 
 
 def refresh_from_stream(messages: DataFrame, store: TableStore, checkpoint: str):
@@ -96,11 +95,9 @@ def refresh_from_stream(messages: DataFrame, store: TableStore, checkpoint: str)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good, _ = land_batch(batch, f"{store.root}/landed_messages", batch_id)
-        fresh = upsert_raw(store, good).checkpoint(eager=True)
-        if fresh.isEmpty():
-            return
-        merged = merge_into_staging(store, stage_raw(fresh))
-        refresh_marts(store, merged.changes, incremental=True, calendar=dim_date(merged.staging))
+        fresh = upsert_raw(store, good)
+        if not fresh.isEmpty():
+            merge_and_refresh(store, stage_raw(fresh))
 
     return (
         messages.writeStream.foreachBatch(handle)

@@ -7,8 +7,9 @@ lives in the stream's checkpoint, so a restarted query resumes without
 re-emitting or missing a change.
 
 Polls are numbered 1, 2, ... per feed. One that arrives before its
-predecessors waits in the state until they have come; if a number never
-comes, the feed's later polls keep waiting, and the state shows which.
+predecessors waits in the state until they have come, or until event time has
+passed it by ``PATIENCE``: then they are taken for lost, and the feed goes on.
+So does a feed whose first polls were never seen.
 """
 
 from __future__ import annotations
@@ -31,35 +32,44 @@ from cargoline.streaming.sources import write_batch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EMITTED_SCHEMA = "feed_id long, poll_seq long, order_item_id long, record string"
-STATE_SCHEMA = "last_item long, next_seq long, waiting string"
+STATE_SCHEMA = "last_item long, next_seq long, begun boolean, waiting string"
+
+#: How late a poll may arrive. Later ones are dropped; missing ones are waited for as long.
+PATIENCE = "1 day"
 
 
 def _advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Run one feed's polls through its state, in the order of their numbers."""
-    last_item, next_seq, waiting = state.get if state.exists else (None, 1, "{}")
+    last_item, next_seq, begun, waiting = state.get if state.exists else (None, 1, False, "{}")
     early = {int(seq): poll for seq, poll in json.loads(waiting).items()}
-    emitted = []
-    for batch in batches:
-        for seq, shown, record in zip(batch["poll_seq"].tolist(), batch["shown"].tolist(), batch["record"].tolist()):
+    for batch in () if state.hasTimedOut else batches:
+        times = batch["polled_at"].astype("datetime64[ms]").astype("int64")
+        for seq, time, shown, record in zip(batch["poll_seq"].tolist(), times.tolist(), batch["shown"].tolist(), batch["record"].tolist()):
             if seq >= next_seq:
-                early[int(seq)] = None if shown is None or pd.isna(shown) else [int(shown), record]
-        while next_seq in early:
-            poll = early.pop(next_seq)
-            if poll and poll[0] != last_item:
-                if next_seq > 1:
-                    emitted.append((key[0], next_seq, *poll))
-                last_item = poll[0]
-            next_seq += 1
-    state.update((last_item, next_seq, json.dumps(early)))
+                early[int(seq)] = [time, *((None, None) if shown is None or pd.isna(shown) else (int(shown), record))]
+    now, emitted = state.getCurrentWatermarkMs(), []
+    while early:
+        seq = next_seq if next_seq in early else min(early)
+        if seq != next_seq and early[seq][0] >= now:
+            break
+        _, item, record = early.pop(seq)
+        if item is not None and item != last_item:
+            if begun:
+                emitted.append((key[0], seq, item, record))
+            last_item = item
+        begun, next_seq = True, seq + 1
+    state.update((last_item, next_seq, begun, json.dumps(early)))
+    if early:
+        state.setTimeoutTimestamp(max(early[min(early)][0], now) + 1)
     yield pd.DataFrame(emitted, columns=["feed_id", "poll_seq", "order_item_id", "record"]).astype(
         {"feed_id": "int64", "poll_seq": "int64", "order_item_id": "int64", "record": "object"})
 
 
 def detect_new_orders_stream(polls: DataFrame) -> DataFrame:
     """Emitted polls of a stream of polls, with the item shown and the order's record."""
-    shown = shown_items(polls)
+    shown = shown_items(polls).withWatermark("polled_at", PATIENCE)
     return shown.groupBy("feed_id").applyInPandasWithState(
-        _advance, EMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _advance, EMITTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 

@@ -5,8 +5,10 @@ the tables the jobs wrote, and by rerunning them."""
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoline import jobs
@@ -22,8 +24,8 @@ from cargoline.streaming.sources import file_stream, single_file_glob
 from tests.compare import assert_same_rows, duck
 
 
-def _parquet(path: str) -> str:
-    return f"select * from read_parquet('{path}/*.parquet')"
+def _parquet(table: DataFrame) -> str:
+    return f"select * from read_parquet({[unquote(urlparse(f).path) for f in table.inputFiles()]}, hive_partitioning = false)"
 
 
 def test_staging_upsert_replaces_and_keeps(spark, small_dir):
@@ -64,7 +66,7 @@ def test_incremental_refresh_keeps_first_measures(spark, request, sample, tmp_pa
     after = marts["fact_order_item"].checkpoint(eager=True)
     # Computed by the fact's rule over the merged staging, looking products
     # up in the refreshed (stored) product dimension.
-    sql = S.fact_order_item_sql(_parquet(store.path("stg_supply_chain")), _parquet(store.path("dim_product")))
+    sql = S.fact_order_item_sql(_parquet(store.read("stg_supply_chain")), _parquet(store.read("dim_product")))
     computed = duck(small_dir).execute(sql).fetchall()
     f1_keys = {r.order_item_key for r in f1.select("order_item_key").collect()}
     expected = [tuple(r) for r in f1.collect()] + [r for r in computed if r[0] not in f1_keys]
@@ -82,8 +84,7 @@ def test_full_refresh_matches_rebuild(spark, small_dir):
     got = jobs.mart_full_refresh_job(spark, small_dir).collect()
     # The job's staging is staging_upsert's result; rebuild the fact from it.
     merged = jobs.staging_upsert_job(spark, small_dir)
-    path = os.path.dirname(merged.inputFiles()[0])
-    expected = duck(small_dir).execute(S.full_build_sql(_parquet(path), "fact_order_item")).fetchall()
+    expected = duck(small_dir).execute(S.full_build_sql(_parquet(merged), "fact_order_item")).fetchall()
     assert_same_rows(got, expected, "full refresh")
 
 
@@ -130,13 +131,12 @@ def test_change_sync_applies_inserts_and_updates_only(spark, tmp_path):
 def test_stream_refresh_equals_rule_on_final_raw_and_replays_add_nothing(spark, request, sample, tmp_path):
     small_dir = request.getfixturevalue(sample)
     store = TableStore(spark, str(tmp_path / "wh"))
-    store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(small_dir, "order_feed")))
+    store.overwrite(RF.RAW_TABLE, read_raw_feed(spark, table_path(small_dir, "order_feed")), key="Order_Item_Id")
     RF.initial_build(store, store.read(RF.RAW_TABLE))
     messages = file_stream(spark, single_file_glob(small_dir, "order_messages"), MESSAGES_SCHEMA)
     SM.refresh_from_stream(messages, store, str(tmp_path / "ck1")).awaitTermination()
     got = store.read("fact_shipping_performance").checkpoint(eager=True)
-    raw = store.path(RF.RAW_TABLE)
-    stg_sql = S._staging_select(f"read_parquet('{raw}/*.parquet')")
+    stg_sql = S._staging_select(f"({_parquet(store.read(RF.RAW_TABLE))})")
     expected = duck(small_dir).execute(S.full_build_sql(stg_sql, "fact_shipping_performance")).fetchall()
     assert_same_rows(got.collect(), expected, "streamed shipping fact")
     # Replaying the whole stream from a fresh checkpoint adds nothing.
@@ -160,5 +160,80 @@ def test_table_versions(spark, tmp_path):
     # Rebuilding a table from its own current version writes the next one.
     rebuilt = store.overwrite("t", store.read("t").where("k > 1"))
     assert [r.k for r in rebuilt.collect()] == [2]
-    assert store.path("t").endswith("v000002")
+    assert [v.number for v in store.versions("t")] == [1, 2]
     assert sorted(r.k for r in store.insert_new_keys("t", spark.createDataFrame([(2,), (3,)], "k int"), ["k"]).collect()) == [2, 3]
+
+
+def _files(table: DataFrame) -> set[str]:
+    return set(table.inputFiles())
+
+
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), buckets=8)
+    rows = spark.range(1000).selectExpr("id", "'old' as v").unionByName(spark.createDataFrame([(None, "no id")] * 2, "id long, v string"))
+    before = _files(store.overwrite("t", rows, key="id"))
+    merged = store.merge("t", spark.createDataFrame([(7, "new")], "id long, v string"), "id")
+    assert {(r.id, r.v) for r in merged.where("id = 7 or id is null").collect()} == {(7, "new"), (None, "no id")}
+    assert merged.count() == 1002 and merged.columns == ["id", "v"]
+    after = _files(merged)
+    assert len(before - after) == len(after - before) == 1
+    # New keys and keys of several earlier merges.
+    changes = spark.createDataFrame([(i, "newer") for i in (7, 8, 5000)], "id long, v string")
+    for _ in range(2):
+        merged = store.merge("t", changes, "id")
+        assert merged.count() == 1003 and merged.where("v = 'newer'").count() == 3 and merged.where("v = 'old'").count() == 998
+    assert store.merge("t", changes.limit(0), "id").count() == 1003
+
+
+def test_merge_into_an_empty_and_a_plain_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    one = spark.createDataFrame([(1, "a")], "id long, v string")
+    assert store.overwrite("empty", one.limit(0), key="id").columns == ["id", "v"]
+    assert store.merge("empty", one, "id").collect() == [(1, "a")]
+    store.overwrite("plain", spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string"))
+    assert sorted(map(tuple, store.merge("plain", one, "id").collect())) == [(1, "a"), (2, "y")]
+
+
+def test_expiry_keeps_current_tables_and_other_runs(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"), buckets=4)
+    rows = spark.range(100).selectExpr("id", "id as v")
+    store.overwrite("t", rows, key="id")
+    other = TableStore(spark, store.root)
+    other.overwrite("t", rows, key="id")
+    store.merge("t", spark.createDataFrame([(3, 0)], "id long, v long"), "id")
+    assert store.expire("t") == 4
+    assert store.read("t").agg(F.sum("v")).first()[0] == 4950 - 3
+    assert list(store.superseded("t").values()) == [1]
+    assert other.expire("t") == 1 and store.expire("t") == 0 and not store.superseded("t")
+    assert store.read("t").count() == 100
+
+
+def test_failed_refresh_is_completed_by_the_next(spark, tiny_dir, tmp_path, monkeypatch):
+    feed, updates = (read_raw_feed(spark, table_path(tiny_dir, t)) for t in ("order_feed", "order_updates"))
+    later = updates.where("pmod(hash(Order_Id), 2) = 0").withColumn("Order_Status", F.lit("CLOSED"))
+    halves = [updates.where("pmod(hash(Order_Id), 3) > 0"), later]
+    smooth, broken = (TableStore(spark, str(tmp_path / n)) for n in ("smooth", "broken"))
+    for store in (smooth, broken):
+        RF.initial_build(store, feed)
+    for half in halves:
+        RF.incremental_refresh(smooth, half)
+
+    insert = TableStore.insert_new_keys
+
+    def fails(self, name, *rest):
+        if name == "fact_shipping_performance":
+            raise OSError("storage is gone")
+        return insert(self, name, *rest)
+
+    monkeypatch.setattr(TableStore, "insert_new_keys", fails)
+    with pytest.raises(OSError):
+        RF.incremental_refresh(broken, halves[0])
+    monkeypatch.setattr(TableStore, "insert_new_keys", insert)
+    RF.incremental_refresh(broken, halves[1])
+    for name in [RF.STAGING_TABLE, *MART_NAMES]:
+        assert REP.row_differences(smooth.read(name), broken.read(name)).count() == 0, name
+
+
+def test_table_expiry_job(spark, tiny_dir):
+    rows = jobs.expire_table_versions_job(spark, tiny_dir).collect()
+    assert len(rows) == 18 and all(r.files_removed > 0 and r.files_stale == 0 and r.row_count > 0 for r in rows)
