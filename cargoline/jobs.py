@@ -42,6 +42,7 @@ from cargoline.sources.feed import (
 from cargoline.sources.mapping import combine_feeds, copy_mapped
 from cargoline.sources.tables import TableStore
 from cargoline.sources.workspace import new_run_folder
+from cargoline.streaming import ingest as IN
 from cargoline.streaming import messages as SM
 from cargoline.streaming import polls as SP
 from cargoline.streaming.sources import file_stream, single_file_glob
@@ -377,12 +378,27 @@ def poll_all_orders_job(spark: SparkSession, folder: str) -> DataFrame:
     return POLL.all_orders_per_poll(read_polls(spark, table_path(folder, "poll_responses")))
 
 
+def ended_polls(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """The stored polls as a stream that ends with them."""
+    IN.closing_poll(read_polls(spark, table_path(folder, "poll_responses"))).write.parquet(f"{run}/closing")
+    polls = file_stream(spark, single_file_glob(folder, "poll_responses"), POLLS_SCHEMA)
+    return polls.unionByName(file_stream(spark, f"{run}/closing", POLLS_SCHEMA))
+
+
+def live_order_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry new orders from the polls through the message stream and landed
+    CSV files into the raw table; return the table's staged columns."""
+    run = new_run_folder(spark, "live_order_ingest")
+    IN.publish_new_orders(ended_polls(spark, folder, run), f"{run}/topic", f"{run}/_published").awaitTermination()
+    IN.ingest_orders(file_stream(spark, f"{run}/topic", IN.BROKER_SCHEMA), run, f"{run}/_ingested").awaitTermination()
+    return _staged_columns(IN.ingested(spark, run))
+
+
 def poll_change_detection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the polls through per-feed change detection; publish emitted
     orders as JSON and return the emitted rows."""
     run = new_run_folder(spark, "poll_change_detection")
-    polls = file_stream(spark, single_file_glob(folder, "poll_responses"), POLLS_SCHEMA)
-    emitted = SP.detect_new_orders_stream(polls)
+    emitted = SP.detect_new_orders_stream(ended_polls(spark, folder, run))
     query = SP.start_publishing(emitted, f"{run}/emitted", f"{run}/messages", f"{run}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{run}/emitted").select("feed_id", "poll_seq", "order_item_id")

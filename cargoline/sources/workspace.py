@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,3 +36,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared root."""
     return f"{shared_root(spark)}/cargoline/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Everything that micro-batches have written under a folder; no rows if none has come or all were empty."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.schema(schema).parquet(folder)
+    return spark.createDataFrame([], schema)

@@ -10,20 +10,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargoline.operators.relational import one_row_per_key, split_null_keys
 from cargoline.plans.refresh import RAW_BATCH_TABLE, RAW_TABLE, merge_and_refresh
 from cargoline.plans.staging import stage_raw
-from cargoline.schemas import RAW_NAMES
+from cargoline.schemas import RAW_NAMES, RAW_SCHEMA
 from cargoline.sources.csv_feed import typed_from_text
+from cargoline.sources.feed import MESSAGES_SCHEMA
 from cargoline.sources.json_feed import decode_records, encode_record
 from cargoline.sources.tables import TableStore
+from cargoline.sources.workspace import read_batches
 
 POSITION = ["topic_partition", "msg_offset", "arrival_ts"]
 LANDED = "landed"
 REJECTED = "rejected"
 
 
+def _landing_schema(*origin: T.StructField) -> T.StructType:
+    """Where a record came from, its text if it was rejected, its raw columns, and the outcome."""
+    return T.StructType([*origin, *RAW_SCHEMA.fields, T.StructField("outcome", T.StringType())])
+
+
+MESSAGE_LANDING = _landing_schema(*MESSAGES_SCHEMA.fields)
+FILE_LANDING = _landing_schema(T.StructField("file_name", T.StringType()), T.StructField("line", T.StringType()))
+
+
 def land_batch(batch: DataFrame, folder: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Decode one micro-batch and write it once, split by outcome.
 
@@ -68,7 +80,7 @@ def decode_and_land(messages: DataFrame, landing: str, checkpoint: str):
 
 def landed(spark: SparkSession, landing: str, rejected: bool) -> DataFrame:
     """Accepted rows (``rejected=False``) or rejected messages of a landing folder."""
-    rows = spark.read.parquet(landing).where(F.col("outcome") == (REJECTED if rejected else LANDED))
+    rows = read_batches(spark, landing, MESSAGE_LANDING).where(F.col("outcome") == (REJECTED if rejected else LANDED))
     if rejected:
         return rows.select(*POSITION, "value")
     return rows.select(*POSITION, *RAW_NAMES)
@@ -128,6 +140,7 @@ def load_files_stream(files: DataFrame, store: TableStore, checkpoint: str):
     the stored raw table; malformed lines go to a rejects table with their
     text. A replayed batch replaces its own rejects and its rows in a
     per-batch folder, so nothing is appended twice."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         text = F.coalesce("__corrupt", F.to_csv(F.struct(*RAW_NAMES), {"escape": '"'}))
         typed = typed_from_text(batch.withColumn("line", text), keep=["file_name", "line"])
@@ -150,13 +163,13 @@ def load_files_stream(files: DataFrame, store: TableStore, checkpoint: str):
 
 def landed_files(spark: SparkSession, store: TableStore) -> DataFrame:
     """Raw rows appended from landed files so far (every batch folder)."""
-    rows = spark.read.parquet(f"{store.root}/landed_files")
+    rows = read_batches(spark, f"{store.root}/landed_files", FILE_LANDING)
     return rows.where(F.col("outcome") == LANDED).select(*RAW_NAMES)
 
 
 def rejected_lines(spark: SparkSession, store: TableStore) -> DataFrame:
     """File and text of the malformed lines of landed files so far."""
-    rows = spark.read.parquet(f"{store.root}/landed_files")
+    rows = read_batches(spark, f"{store.root}/landed_files", FILE_LANDING)
     return rows.where(F.col("outcome") == REJECTED).select("file_name", "line")
 
 
