@@ -340,6 +340,12 @@ def raw_csv_load_job(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.csv_load(read_feed_lines(spark, table_path(folder, "feed_lines")), run)[0]
 
 
+def by_name_load_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lines of the files landed for loading by header name; the rejected ones with their reason."""
+    lines = read_feed_lines(spark, table_path(folder, "lakehouse_lines"))
+    return CSV.load_lines_by_name(lines, new_run_folder(spark, "by_name_load"))[1]
+
+
 def _staged_columns(raw: DataFrame) -> DataFrame:
     """The raw columns that staging keeps, under lower-case names."""
     return raw.select(*[F.col(c).alias(c.lower()) for c in raw.columns if c not in DROPPED_RAW_IDS])

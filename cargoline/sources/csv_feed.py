@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,70 +115,80 @@ def load_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of landed files as (file_name, line) rows, read recursively."""
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(path)
-        .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
-    )
+def numbered_lines(spark: SparkSession, path: str, work_folder: str) -> DataFrame:
+    """Lines of landed files with their number, as ``file_name``, ``line_no`` and ``line``.
 
+    Files are found recursively and read in splits, in parallel. Lines are
+    written once, with the split that they came from; a split's first number
+    follows from the lines in the splits before it, so no file is held whole.
+    """
+    read = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
+    read.write.mode("overwrite").parquet(work_folder)
+    rows = spark.read.parquet(work_folder)
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "split").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("lines")).withColumn(
+        "before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    return rows.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("seq") - F.col("first") + 1).alias("line_no"), "line")
 
-def _widest_header(spark: SparkSession, path: str) -> int:
-    """At least as many fields as any file's first line has."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("_metadata.file_block_start = 0").select(
-        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("seq"),
-        (F.regexp_count("value", F.lit(",")) + 1).alias("fields"))
-    return lines.groupBy("file").agg(F.min_by("fields", "seq").alias("fields")).agg(F.max("fields")).first()[0] or 1
 
+#: Closes every line while it is parsed. Where it turns up tells how many fields the line has; an open quotation mark swallows it.
+_LINE_END = "\x01end of line\x01"
+#: Why a line can't be loaded by name.
+BAD_FIELDS, BAD_VALUE = "fields", "value"
 
-def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> DataFrame:
-    """Load landed CSV files by header name and convert to the raw types.
 
-    Files are found recursively under ``path``; fields may be quoted and a
-    backslash escapes a quote. Each file's first line is its own header, so
-    files listing their columns in different orders all bind correctly; a
-    raw column missing from a file is null, extra columns are dropped, and
-    text that does not convert to its column's type becomes null.
+def parse_lines_by_name(lines: DataFrame) -> DataFrame:
+    """Bind the data lines of landed files to the raw columns by each file's own header.
 
-    Spark's CSV reader parses every line once, in parallel over all files
-    and splits; each row is tagged with its file, the offset of the split it
-    came from and a sequence number that increases in reading order, and the
-    tagged rows are written once to ``work_folder``. A file's header is the
-    first row of its split at offset 0, found with one aggregate; data rows
-    meet their header in a join on the file, so no file is ever held whole.
+    Fields may be quoted, and a backslash escapes a quotation mark. Raw columns
+    are found by exact name in any order; one that the header lacks is null,
+    and other columns are ignored. An empty field is null, while NULL is text.
+    Adds the typed raw columns and ``reason``, null for a line that loads:
+    ``fields`` if a quotation mark stays open or the number of fields isn't the
+    header's, else ``value`` if a number column holds no such number.
     """
-    width = _widest_header(spark, path)
-    fields = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    read = (
-        spark.read.schema(fields)
-        .option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .option("escape", "\\")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    tagged = read.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
-    )
-    tagged.write.mode("overwrite").parquet(work_folder)
-    rows = spark.read.parquet(work_folder)
-    headers = (
-        rows.where(F.col("block_start") == 0)
-        .groupBy("file")
-        .agg(F.min_by(F.struct("seq", "fields"), "seq").alias("h"))
-        .select("file", F.col("h.seq").alias("header_seq"), F.col("h.fields").alias("names"))
-    )
-    data = rows.join(headers, "file").where(F.col("seq") != F.col("header_seq"))
-    cols = []
-    for n, dt in RAW_COLUMNS:
-        pos = F.array_position(F.col("names"), F.lit(n))
-        text = F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
-        cols.append(_typed(_null_tokens(text), dt).alias(n))
-    return data.select(*cols)
+    heads = lines.where("line_no = 1")
+    width = heads.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0]
+    schema = ", ".join(f"_c{i} string" for i in range((width or 0) + 2))
+    options = {"escape": "\\", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    parsed = F.from_csv(F.concat("line", F.lit(f",{_LINE_END}")), schema, options)
+    split = lines.withColumn("__row", parsed).withColumn("__fields", F.array(*[F.col(f"__row._c{i}") for i in range((width or 0) + 2)])).withColumn(
+        "__n", F.array_position("__fields", F.lit(_LINE_END)) - 1).drop("__row")
+    raw_names = F.array(*[F.lit(n) for n in RAW_NAMES])
+    headers = split.where("line_no = 1").select("file_name", F.col("__n").alias("__wanted"), F.transform(
+        raw_names, lambda n: (F.array_position("__fields", n) - 1).cast("int")).alias("__places"))
+    data = split.where("line_no != 1").join(headers, "file_name")
+    texts = {n: F.nullif(F.get("__fields", F.get("__places", F.lit(i))), F.lit("")) for i, n in enumerate(RAW_NAMES)}
+    texts = {n: F.when(F.get("__places", F.lit(i)) >= 0, texts[n]) for i, n in enumerate(RAW_NAMES)}
+    bound = data.select("file_name", "line_no", "line", (F.col("__n") == F.col("__wanted")).alias("__whole"), *[t.alias(n) for n, t in texts.items()])
+    numbers = [(n, dt) for n, dt in RAW_COLUMNS if not isinstance(dt, T.StringType)]
+    misfit = reduce(lambda a, b: a | b, [F.col(n).isNotNull() & F.col(n).try_cast(dt).isNull() for n, dt in numbers])
+    reason = F.when(~F.coalesce("__whole", F.lit(False)), BAD_FIELDS).when(misfit, BAD_VALUE)
+    return bound.select("file_name", "line_no", "line", reason.alias("reason"), *[_typed(F.col(n), dt).alias(n) for n, dt in RAW_COLUMNS])
+
+
+def load_lines_by_name(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load landed lines by header name into ``folder``: (typed raw rows, rejected lines with their reason).
+
+    Every line is parsed once and written once, as a row or into quarantine.
+    """
+    parsed = parse_lines_by_name(lines)
+    bad = F.col("reason").isNotNull()
+    out = parsed.select(
+        "file_name", "line_no", F.when(bad, F.col("line")).alias("line"), "reason", *[F.when(~bad, F.col(n)).alias(n) for n in RAW_NAMES],
+        F.when(bad, F.lit(REJECTED)).otherwise(F.lit(LOADED)).alias("outcome"))
+    out.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    written = lines.sparkSession.read.schema(out.schema).parquet(folder)
+    return (written.where(F.col("outcome") == LOADED).select(*RAW_NAMES),
+            written.where(F.col("outcome") == REJECTED).select("file_name", "line_no", "reason", "line"))
+
+
+def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Load landed CSV files by header name: (typed raw rows, rejected lines with their reason)."""
+    return load_lines_by_name(numbered_lines(spark, path, f"{work_folder}/lines"), f"{work_folder}/rows")
 
 
 def csv_export(df: DataFrame, path: str) -> None:
