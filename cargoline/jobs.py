@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cargoline.operators.quality import check_not_empty
 from cargoline.operators.relational import after_high_water_mark
+from cargoline.plans import buying as B
 from cargoline.plans import inventory as INV
 from cargoline.plans import measures as M
 from cargoline.plans import quality as QA
@@ -156,6 +157,16 @@ def discount_impact_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.discount_impact(feed_marts(spark, folder)["fact_order_item"])
 
 
+def customer_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-order month buy again in later months, and what they spend."""
+    return B.customer_retention(staged_feed(spark, folder))
+
+
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are ordered together, and how much more often than chance."""
+    return B.products_bought_together(staged_feed(spark, folder))
+
+
 # Shipping reports ------------------------------------------------------------------
 
 

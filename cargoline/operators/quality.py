@@ -2,38 +2,17 @@
 
 Each check returns rows of ``(table_name, column_name, check_name, parent,
 failures)``; an assertion passes when ``failures`` is 0. Not-null checks of
-one table share a single scan, and all checks of a suite are unioned into
-one plan so Spark schedules them together.
+one table share a single scan, all key checks of a suite share one grouped
+pass, and the results are unioned into one plan so Spark schedules them
+together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("parent", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
-def _row(table: str, column: str, check: str, parent: str | None, failures) -> list:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check_name"),
-        F.lit(parent).cast("string").alias("parent"),
-        F.coalesce(failures.cast("long"), F.lit(0).cast("long")).alias("failures"),
-    ]
-
 
 def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """Null count of each column, all in one pass over the table."""
@@ -52,27 +31,42 @@ def check_not_null(df: DataFrame, table: str, columns: Sequence[str]) -> DataFra
     )
 
 
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Number of distinct non-null values that occur on more than one row."""
-    dup = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    return dup.select(*_row(table, column, "unique", None, F.col("failures")))
-
-
-def check_relationship(child: DataFrame, table: str, fk: str, parent: DataFrame, parent_table: str, pk: str) -> DataFrame:
-    """Child rows whose non-null key has no equal key in the parent column."""
-    orphans = (
-        child.select(fk)
-        .where(F.col(fk).isNotNull())
-        .join(parent.select(F.col(pk).alias(fk)), fk, "left_anti")
-        .agg(F.count(F.lit(1)).alias("failures"))
-    )
-    return orphans.select(*_row(table, fk, "relationships", f"{parent_table}.{pk}", F.col("failures")))
+def check_keys(tables: Mapping[str, DataFrame], assertions: Sequence[tuple[str, str, str, str | None]]) -> DataFrame:
+    """Unique and relationship assertions over many tables in one grouped pass.
+
+    An assertion is (table, column, ``unique`` or ``relationships``, parent as
+    ``table.column``). A unique column fails once per non-null value that
+    occurs on more than one row; a relationship once per row whose non-null key
+    the parent column lacks. Every table is read once and gives up its keys,
+    marked with the column that they are compared with. Grouped by it and by
+    value, one shuffle answers all assertions, and a frequent key is one row
+    per map task.
+    """
+    compared: dict[str, list[str]] = {}
+    for table, column, _, parent in assertions:
+        own, name = parent or f"{table}.{column}", f"{table}.{column}"
+        members = compared.setdefault(own, [own])
+        if name not in members:
+            members.append(name)
+    numbers = {own: i for i, own in enumerate(compared)}
+    entries: dict[str, list[str]] = {}
+    for own, members in compared.items():
+        for place, name in enumerate(members):
+            table, column = name.split(".")
+            entries.setdefault(table, []).append(f"struct({numbers[own]} as compared, {place} as place, cast(`{column}` as string) as value)")
+    keys = union_all([tables[t].selectExpr(f"inline(array({', '.join(found)}))") for t, found in entries.items()]).where("value is not null")
+    places = range(max(map(len, compared.values())))
+    per_value = keys.groupBy("compared", "value").agg(*[F.count_if(F.col("place") == i).alias(f"n{i}") for i in places])
+    failures = ["count_if(n0 > 1)"] + [f"coalesce(sum(if(n0 = 0, n{i}, 0)), 0)" for i in places if i]
+    found = per_value.groupBy("compared").agg(F.expr(f"array({', '.join(failures)})").alias("failures")).agg(
+        F.map_from_entries(F.collect_list(F.struct("compared", "failures"))).alias("found"))
+    rows = []
+    for table, column, check, parent in assertions:
+        own = parent or f"{table}.{column}"
+        place = compared[own].index(f"{table}.{column}")
+        rows.append(f"struct('{table}' as table_name, '{column}' as column_name, '{check}' as check_name, "
+                    f"{repr(parent) if parent else 'cast(null as string)'} as parent, coalesce(found[{numbers[own]}][{place}], 0L) as failures)")
+    return found.selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequence) -> DataFrame:
@@ -80,7 +74,9 @@ def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequen
     bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values)).agg(
         F.count_distinct(column).alias("failures")
     )
-    return bad.select(*_row(table, column, "accepted_values", None, F.col("failures")))
+    return bad.select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("accepted_values").alias("check_name"),
+        F.lit(None).cast("string").alias("parent"), F.col("failures").cast("long"))
 
 
 def check_not_empty(df: DataFrame, table: str) -> DataFrame:
@@ -97,17 +93,16 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def failing(report: DataFrame) -> DataFrame:
-    """The assertions of a report that do not pass."""
-    return report.where(F.col("failures") > 0)
-
-
 class QualityError(Exception):
     """Raised when assertions of a report fail; the message names them."""
 
+    def __init__(self, failed: Sequence[Row]):
+        super().__init__("; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items() if v is not None) for row in failed))
+        self.failures = len(failed)
+
 
 def require_passing(report: DataFrame) -> None:
     """Stop the run unless every assertion of the report passes."""
-    failed = failing(report).collect()
+    failed = report.where(F.col("failures") > 0).collect()
     if failed:
-        raise QualityError("; ".join(", ".join(f"{k}={v}" for k, v in row.asDict().items() if v is not None) for row in failed))
+        raise QualityError(failed)

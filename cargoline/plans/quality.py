@@ -184,12 +184,7 @@ def run_assertions(marts: dict[str, DataFrame], assertions: list[tuple[str, str,
             not_null.setdefault(table, []).append(column)
     for table, cols in not_null.items():
         parts.append(Q.check_not_null(marts[table], table, cols))
-    for table, column, check, parent in assertions:
-        if check == "unique":
-            parts.append(Q.check_unique(marts[table], table, column))
-        elif check == "relationships":
-            ptable, pcol = parent.split(".")
-            parts.append(Q.check_relationship(marts[table], table, column, marts[ptable], ptable, pcol))
+    parts.append(Q.check_keys(marts, [a for a in assertions if a[2] != "not_null"]))
     return Q.union_all(parts)
 
 

@@ -439,3 +439,33 @@ select {_sk('s.order_item_id')} as order_item_key, s.order_item_id,
   s.order_item_discount_rate, s.order_item_total, s.order_item_profit_ratio, s.order_profit_per_order, s.benefit_per_order
 from stg s left join dim_product p on s.product_name = p.product_name and s.product_description = p.product_description
   and s.product_image = p.product_image and s.product_status = p.product_status"""
+
+
+CUSTOMER_RETENTION_SQL = f"""
+with monthly as (
+    select customer_fname, customer_lname, customer_segment, customer_street, customer_country,
+           date_trunc('month', order_date) as month, sum(sales) as revenue
+    from ({STAGING_BUILD_SQL})
+    where order_date is not null and customer_fname is not null and customer_lname is not null
+      and customer_segment is not null and customer_street is not null and customer_country is not null
+    group by all
+), cohort as (
+    select *, min(month) over (partition by customer_fname, customer_lname, customer_segment, customer_street, customer_country) as first
+    from monthly
+)
+select strftime(first, '%Y-%m') as cohort_month, date_diff('month', first, month) as months_since, count(*) as customers,
+       sum(revenue) as revenue, count(*) / max(count(*)) over (partition by first) as retention
+from cohort group by first, month
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+with held as (
+    select distinct order_id, product_name as product from ({STAGING_BUILD_SQL})
+    where order_id is not null and product_name is not null
+), alone as (select product, count(*) as orders from held group by product)
+select a.product as product_a, b.product as product_b, count(*) as orders_together,
+       count(*)::double * (select count(distinct order_id) from held) / (any_value(x.orders)::double * any_value(y.orders)) as lift
+from held a join held b on a.order_id = b.order_id and a.product < b.product
+join alone x on x.product = a.product join alone y on y.product = b.product
+group by a.product, b.product
+"""

@@ -150,11 +150,8 @@ STEP_SCHEMA = T.StructType(
     ]
 )
 
-GATED_STEPS = ["check_raw", "build_staging", "test_staging", "build_marts", "test_marts"]
-
-
-def _failing_count(report: DataFrame) -> int:
-    return int(report.agg(F.count_if(F.col("failures") > 0)).first()[0])
+class RefreshError(Exception):
+    """Raised for a gated refresh of which a step failed."""
 
 
 def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed") -> list[tuple[str, str, int | None]]:
@@ -163,58 +160,46 @@ def gated_refresh(store: TableStore, raw: DataFrame, raw_name: str = "order_feed
     A failed step stops the rest: later steps are skipped and write nothing.
     Check and test steps fail when any assertion fails and report how many
     failed; build steps fail when they raise. Marts written before their
-    tests fail stay written. Returns one (step, status, failures) per step.
+    tests fail stay written. Returns one (step, status, failures) per step;
+    ``require_complete`` makes a scheduled run fail with them.
     """
+    def check_raw() -> None:
+        Q.require_passing(Q.check_not_empty(raw, raw_name).withColumn("failures", (~F.col("passed")).cast("int")))
+
+    steps = {
+        "check_raw": check_raw,
+        "build_staging": lambda: build_staging(store, raw),
+        "test_staging": lambda: Q.require_passing(QA.staging_quality_report(store.read(STAGING_TABLE))),
+        "build_marts": lambda: refresh_marts(store, store.read(STAGING_TABLE), incremental=True),
+        "test_marts": lambda: Q.require_passing(QA.mart_quality_report(stored_marts(store))),
+    }
     log: list[tuple[str, str, int | None]] = []
-    stopped = False
-
-    def skip(step: str) -> None:
-        log.append((step, "skipped", None))
-
-    # check_raw
-    gate = Q.check_not_empty(raw, raw_name).first()
-    passed = bool(gate["passed"])
-    log.append(("check_raw", "passed" if passed else "failed", 0 if passed else 1))
-    stopped = not passed
-
-    stg = None
-    if stopped:
-        skip("build_staging")
-    else:
+    for step, run in steps.items():
+        builds = step.startswith("build")
+        if any(status == "failed" for _, status, _ in log):
+            log.append((step, "skipped", None))
+            continue
         try:
-            stg = build_staging(store, raw)
-            log.append(("build_staging", "passed", None))
+            run()
+            log.append((step, "passed", None if builds else 0))
+        except Q.QualityError as error:
+            log_of_steps.error("%s: %s", step, error)
+            log.append((step, "failed", error.failures))
         except Exception:
-            log_of_steps.exception("building staging failed")
-            log.append(("build_staging", "failed", None))
-            stopped = True
-
-    if stopped:
-        skip("test_staging")
-    else:
-        n = _failing_count(QA.staging_quality_report(stg))
-        log.append(("test_staging", "passed" if n == 0 else "failed", n))
-        stopped = n > 0
-
-    if stopped:
-        skip("build_marts")
-    else:
-        try:
-            refresh_marts(store, stg, incremental=True)
-            log.append(("build_marts", "passed", None))
-        except Exception:
-            log_of_steps.exception("building the marts failed")
-            log.append(("build_marts", "failed", None))
-            stopped = True
-
-    if stopped:
-        skip("test_marts")
-    else:
-        n = _failing_count(QA.mart_quality_report(stored_marts(store)))
-        log.append(("test_marts", "passed" if n == 0 else "failed", n))
+            if not builds:
+                raise
+            log_of_steps.exception("%s failed", step)
+            log.append((step, "failed", None))
     return log
 
 
+def require_complete(log: list[tuple[str, str, int | None]]) -> None:
+    """Fail the run unless every step of a gated refresh has passed."""
+    failed = [f"{step}: {failures or 'error'}" for step, status, failures in log if status == "failed"]
+    if failed:
+        raise RefreshError("; ".join(failed))
+
+
 BRONZE_TABLE = "bronze_supply_chain"
 RAW_TABLE = "raw_supply_chain"
 RAW_BATCH_TABLE = "raw_supply_chain_batch"

@@ -45,6 +45,8 @@ CASES = {
     "profit_margin_by_category": (jobs.profit_margin_by_category_job, S.PROFIT_MARGIN_BY_CATEGORY_SQL),
     "profitability_slices": (jobs.profitability_slices_job, S.PROFITABILITY_SLICES_SQL),
     "discount_impact": (jobs.discount_impact_job, S.DISCOUNT_IMPACT_SQL),
+    "customer_retention": (jobs.customer_retention_job, S.CUSTOMER_RETENTION_SQL),
+    "products_bought_together": (jobs.products_bought_together_job, S.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "warehouse_stock_levels": (jobs.warehouse_stock_levels_job, S.WAREHOUSE_STOCK_LEVELS_SQL),
     "capacity_utilization": (jobs.capacity_utilization_job, S.CAPACITY_UTILIZATION_SQL),
     "movement_breakdown": (jobs.movement_breakdown_job, S.MOVEMENT_BREAKDOWN_SQL),

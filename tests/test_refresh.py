@@ -16,7 +16,7 @@ from cargoline.plans import refresh as RF
 from cargoline.plans import reference_sql as S
 from cargoline.plans import replication as REP
 from cargoline.plans.model import MART_NAMES
-from cargoline.schemas import RAW_SCHEMA
+from cargoline.schemas import RAW_COLUMNS, RAW_SCHEMA
 from cargoline.sources.feed import MESSAGES_SCHEMA, read_raw_feed, table_path
 from cargoline.sources.tables import TableStore
 from cargoline.streaming import messages as SM
@@ -111,6 +111,39 @@ def test_gated_refresh_stops_when_staging_tests_fail(spark, small_dir):
         assert failures > 0 and rows["build_marts"] == ("skipped", None) and rows["test_marts"] == ("skipped", None)
 
 
+def _clean_raw(spark, lines: int = 6):
+    """Complete order lines made up for the test: two items per order, nothing missing or repeated."""
+    rows = []
+    for i in range(lines):
+        row = {}
+        for name, dt in RAW_COLUMNS:
+            row[name] = i if name == "Order_Item_Id" else i // 2 if dt.simpleString() == "bigint" else 1.5 if dt.simpleString() == "double" else f"{name} {i // 2}"
+        row |= {"Order_Date": "1/2/2024 3:04", "Shipping_Date": "1/5/2024 3:04", "Movement_Date": "1/6/2024", "Late_delivery_risk": 1,
+                "Category_Name": "Tools", "Department_Name": "Garden", "Product_Name": "Spade", "Product_Description": "For digging",
+                "Product_Image": "spade.png", "Product_Status": 0}
+        rows.append(tuple(row.values()))
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def test_gated_refresh_runs_all_steps_on_clean_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    log = RF.gated_refresh(store, _clean_raw(spark))
+    assert log == [("check_raw", "passed", 0), ("build_staging", "passed", None), ("test_staging", "passed", 0),
+                   ("build_marts", "passed", None), ("test_marts", "passed", 0)]
+    RF.require_complete(log)
+
+
+def test_gated_refresh_reports_failing_marts(spark, tmp_path):
+    """A product of two categories gives two rows with one key."""
+    store = TableStore(spark, str(tmp_path / "wh"))
+    raw = _clean_raw(spark).withColumn("Category_Name", F.when(F.col("Order_Item_Id") < 2, "Toys").otherwise(F.col("Category_Name")))
+    log = RF.gated_refresh(store, raw)
+    assert [status for _, status, _ in log] == ["passed"] * 4 + ["failed"] and log[-1][2] > 0
+    assert store.exists("fact_order_item")
+    with pytest.raises(RF.RefreshError, match="test_marts"):
+        RF.require_complete(log)
+
+
 def test_mirror_is_exact(spark, tiny_dir):
     rows = jobs.mirror_marts_job(spark, tiny_dir).collect()
     assert len(rows) == 17
