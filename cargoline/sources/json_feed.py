@@ -89,10 +89,3 @@ def decode_records(df: DataFrame, value_col: str = "value", keep: list[str] | No
         *RAW_NAMES,
         (~F.coalesce(ok, F.lit(False))).alias("rejected"),
     )
-
-
-def split_decoded(decoded: DataFrame, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(accepted raw rows with ``keep`` columns, rejected ``keep`` + text)."""
-    good = decoded.where(~F.col("rejected")).select(*keep, *RAW_NAMES)
-    bad = decoded.where(F.col("rejected")).select(*keep, "value")
-    return good, bad
