@@ -95,9 +95,9 @@ def toxicity_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 2048 tokens."""
-    docs = token_counts.with_token_counts(_table(spark, sf_dir, "documents"), token_counts.tokenizer_path("word_bpe_49k.json"))
-    return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-                       (F.col("n_tokens") > 2048).alias("over_limit"))
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return token_counts.with_token_counts(docs, token_counts.tokenizer_path("word_bpe_49k.json")).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
 
 
 def near_duplicates_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,62 +2,54 @@
 
 A tokenizer of this kind cuts a normalised text into pre-tokens and encodes
 each by itself, so a pre-token has the same number of pieces wherever it
-stands. It is encoded once, and a text's count is the sum over its pre-tokens.
-Counts of pre-tokens stay with the worker that found them: joining them across
-the cluster would shuffle more bytes than the texts have.
+stands. Every distinct pre-token of the corpus is encoded once. A text's count
+is then the sum, over its pre-tokens, of their frequency times their pieces.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Pre-tokens whose piece counts a worker keeps; beyond it, the worker starts anew.
-REMEMBERED = 1_000_000
+from cargoline.llm.frequent import most_frequent
+from cargoline.llm.storage import stored
 
+#: Pre-tokens whose piece counts go to all executors; the others are joined.
+FREQUENT = 100_000
+#: Distinct pre-tokens that a task counts before it passes them on.
+HELD = 300_000
+_ROWS = 50_000
 
-class PieceCounts(dict):
-    """Pieces per pre-token, encoded when first met."""
+
+class PreTokenizer:
+    """Cuts texts as the tokenizer of a ``tokenizers`` file does.
+
+    Its normalizer must compose and lower-case characters, and its
+    pre-tokenizer must keep the matches of a pattern.
+    """
 
     def __init__(self, path: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
 
-    def __missing__(self, word: str) -> int:
-        count = self[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        return count
-
-    def pre_tokens(self, text: str) -> list[str]:
-        """The text's pre-tokens after composing characters and lower-casing them one by one."""
-        return self.split.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-
-    def count(self, text: str | None) -> int:
-        """Tokens of a text. A special token's string in it is that one token."""
-        if not text:
-            return 0
-        if len(self) > REMEMBERED:
-            self.clear()
-        plain = self.special.split(text)
-        return len(plain) - 1 + sum(sum(map(self.__getitem__, self.pre_tokens(part))) for part in plain)
-
-
-@functools.lru_cache(maxsize=2)
-def piece_counts(path: str) -> PieceCounts:
-    """One table per tokenizer and worker process, kept between tasks."""
-    return PieceCounts(path)
+    def frequencies(self, text: str | None) -> tuple[Counter[str], int]:
+        """How often each pre-token occurs in a text, and how many special tokens' strings do."""
+        found: Counter[str] = Counter()
+        parts = self.special.split(text or "")
+        for part in parts:
+            found.update(self.split.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()))
+        return found, len(parts) - 1
 
 
 def tokenizer_path(name: str) -> str:
@@ -65,22 +57,68 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_counter(path: str) -> Callable[[Column], Column]:
-    """A column function that counts the tokens of a text; null counts as empty.
+def count_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """Every distinct pre-token of the texts: ``word``, its frequency ``n`` and its ``pieces``."""
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cut, total = PreTokenizer(path), Counter()
 
-    ``path`` is a ``tokenizers`` file that every executor can read. Its
-    normalizer must compose and lower-case characters, and its pre-tokenizer
-    must keep the matches of a pattern.
-    """
-    @F.arrow_udf("long")
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts = piece_counts(path)
-        for texts in batches:
-            yield pa.array([counts.count(text.as_py()) for text in texts], pa.int64())
+        def counted() -> Iterator[pa.RecordBatch]:
+            yield from pa.table({"word": pa.array(total.keys(), pa.string()), "n": pa.array(total.values(), pa.int64())}).to_batches(_ROWS)
+
+        for batch in batches:
+            for body in batch.column(0):
+                total.update(cut.frequencies(body.as_py())[0])
+                if len(total) > HELD:
+                    yield from counted()
+                    total.clear()
+        yield from counted()
 
-    return tokens
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_file(path)
+        for batch in batches:
+            pieces = [len(tokenizer.encode(word.as_py(), add_special_tokens=False).ids) for word in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pieces, pa.int64())], names=["word", "n", "pieces"])
+
+    words = docs.select(text).mapInArrow(frequencies, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return words.mapInArrow(encoded, "word string, n long, pieces long")
 
 
 def with_token_counts(docs: DataFrame, path: str, text: str = "text", name: str = "n_tokens") -> DataFrame:
-    """Add the exact token count of every row. All rows and other columns stay as they are."""
-    return docs.withColumn(name, token_counter(path)(F.col(text)))
+    """The exact token count of every row, beside its columns other than the text.
+
+    ``path`` is a ``tokenizers`` file that every executor can read. A special
+    token's string inside a text is that one token. Frequent pre-tokens are
+    summed where the text is read. The rare ones of each document travel with
+    their frequencies to the table of pieces, and their sums back.
+
+    A null text counts as empty, which has no tokens. Repeated rows are counted
+    each for itself, and an empty table stays empty. A column ``name`` is replaced.
+    """
+    pieces = stored(count_pieces(docs, path, text), "pieces")
+    frequent = most_frequent(pieces, FREQUENT).select("word", "pieces").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(frequent["word"].to_pylist(), frequent["pieces"].to_pylist())))
+
+    @F.arrow_udf("known long, rare array<struct<word: string, times: long>>")
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cut, table = PreTokenizer(path), shared.value
+        for texts in batches:
+            known, ends, words, times = [], [0], [], []
+            for body in texts:
+                found, total = cut.frequencies(body.as_py())
+                for word, n in found.items():
+                    if word in table:
+                        total += n * table[word]
+                    else:
+                        words.append(word)
+                        times.append(n)
+                known.append(total)
+                ends.append(len(words))
+            rare = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(times, pa.int64())], names=["word", "times"])
+            yield pa.StructArray.from_arrays([pa.array(known, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
+                                             names=["known", "rare"])
+
+    rows = stored(docs.withColumns({"__counted": counted(text), "__row": F.monotonically_increasing_id()}).drop(text), "token-counts")
+    rare = rows.select("__row", F.inline("__counted.rare")).join(pieces.select("word", "pieces"), "word").groupBy("__row").agg(
+        F.sum(F.col("times") * F.col("pieces")).alias("__rare"))
+    return rows.join(rare, "__row", "left").withColumn(name, F.col("__counted.known") + F.coalesce("__rare", F.lit(0))).drop(
+        "__row", "__counted", "__rare")
