@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargoline.llm.frequent import most_frequent
 from cargoline.llm.shingles import hashed_words
 from cargoline.llm.storage import stored
 
@@ -27,11 +28,15 @@ FREQUENT = 100_000
 ENDINGS = 1024
 #: Documents on which the states are set apart before the whole corpus is read.
 FIRST_DOCUMENTS = 2000
-#: Training cuts documents into pieces of this many tokens; scoring doesn't.
-PIECE = 256
+#: The longest text, in bytes, among these documents; all others are learned from afterwards.
+FIRST_BYTES = 20_000
+#: Tokens whose states' probabilities training holds at once for each document.
+STRETCH = 512
 #: Count that every word has beyond its own, also an unknown one.
 EXTRA = 0.1
 _CHUNK = 4_000_000
+#: Texts of more bytes are learned from together, four times as many at once: their number of steps is that of the longest.
+_LONG = 12_000
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,6 @@ class LanguageModel:
     distinct: int
     ending_totals: np.ndarray
     start: np.ndarray
-    usual: np.ndarray
     move: np.ndarray
     emit: np.ndarray
 
@@ -69,6 +73,18 @@ def _chunks(batches: Iterator[pa.Array]) -> Iterator[list[bytes]]:
             yield chunk
 
 
+def _by_length(chunks: Iterator[list[bytes]]) -> Iterator[list[bytes]]:
+    """The same texts, long ones apart from the others."""
+    held = []
+    for chunk in chunks:
+        yield [text for text in chunk if len(text) <= _LONG]
+        held += [text for text in chunk if len(text) > _LONG]
+        if sum(map(len, held)) > 4 * _CHUNK:
+            yield held
+            held = []
+    yield held
+
+
 def _ending(last: np.ndarray) -> np.ndarray:
     return (last >> 8 << 5 ^ last) % ENDINGS
 
@@ -111,41 +127,58 @@ def log_likelihoods(model: LanguageModel, symbols: np.ndarray, lengths: np.ndarr
 
 
 def expected_counts(model: LanguageModel, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch: expected starts, moves and emissions of the states, summed over the sequences."""
-    pieces = -(-lengths // PIECE)
-    begins = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
-    size = np.minimum(PIECE, np.repeat(lengths, pieces) - begins)
-    begins, first = begins + np.repeat(np.cumsum(lengths) - lengths, pieces), begins == 0
-    order = np.argsort(-size, kind="stable")
-    begins, size, first = begins[order], size[order], first[order]
-    active = np.searchsorted(-size, -np.arange(size.max(initial=0)), "left")
-    now, steps = np.where(first[:, None], model.start, model.usual), []
-    for t, n in enumerate(active):
-        seen = model.emit[symbols[begins[:n] + t]]
-        now = (now[:n] @ model.move if t else now[:n]) * seen
+    """Baum-Welch: expected starts, moves and emissions of the states, summed over the sequences.
+
+    A first run forward keeps the probabilities of the states at the start of
+    every stretch of a long sequence. The run back computes each stretch anew
+    from there, so memory is bounded by the stretch, not by the sequence.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    starts = (np.cumsum(lengths) - lengths)[order]
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
+
+    def step(before: np.ndarray, t: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The states' probabilities after symbol ``t`` of the ``n`` longest sequences, and the symbol's scaled share in them."""
+        seen = model.emit[symbols[starts[:n] + t]]
+        now = (before[:n] @ model.move if t else model.start) * seen
         scale = now.sum(axis=1, keepdims=True)
-        now = now / scale
-        steps.append((now, seen / scale))
-    share = np.empty((len(symbols), len(model.start)))
-    moves = np.zeros_like(model.move)
-    later = np.ones((0, len(model.start)))
-    for t in range(len(active) - 1, -1, -1):
-        now, seen = steps[t]
-        later = np.vstack([later, np.ones((active[t] - len(later), len(model.start)))])
-        share[begins[:active[t]] + t] = now * later
-        if t:
-            back = seen * later
-            moves += model.move * (steps[t - 1][0][:active[t]].T @ back)
-            later = back @ model.move.T
-    emitted = np.stack([np.bincount(symbols, share[:, k], len(model.emit)) for k in range(len(model.start))], axis=1)
-    return share[begins[first]].sum(axis=0), moves, emitted
+        return now / scale, seen / scale
+
+    begins = range(0, len(active), STRETCH)
+    kept = [np.empty((0, len(model.start)))]
+    for begin in begins[1:]:
+        now = kept[-1][:active[begin]]
+        for t in range(begin - STRETCH, begin):
+            now, _ = step(now, t, active[begin])
+        kept.append(now)
+    moves, emitted = np.zeros_like(model.move), np.zeros_like(model.emit)
+    later = np.ones((len(lengths), len(model.start)))
+    for begin in reversed(begins):
+        times = range(begin, min(len(active), begin + STRETCH))
+        steps = [(kept.pop(), None)]
+        for t in times:
+            steps.append(step(steps[-1][0], t, active[t]))
+        before, after, shares = [], [], []
+        for t in reversed(times):
+            now, seen = steps.pop()
+            n = active[t]
+            shares.append(now * later[:n])
+            if t:
+                before.append(steps[-1][0][:n])
+                after.append(seen * later[:n])
+                later[:n] = after[-1] @ model.move.T
+        if before:
+            moves += model.move * (np.concatenate(before).T @ np.concatenate(after))
+        used, at = np.unique(symbols[np.concatenate([starts[:active[t]] + t for t in reversed(times)])], return_inverse=True)
+        share = np.concatenate(shares)
+        emitted[used] += np.stack([np.bincount(at, share[:, k], len(used)) for k in range(len(model.start))], axis=1)
+    return shares[-1].sum(axis=0) if len(active) else np.zeros(len(model.start)), moves, emitted
 
 
 def _updated(model: LanguageModel, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray, overall: np.ndarray) -> LanguageModel:
     """Probabilities from expected counts. Each state also has seen ten symbols in proportion to the corpus."""
-    usual = emitted.sum(axis=0) + 1
     emit = emitted + 10 * overall[:, None]
-    return replace(model, start=(starts + 1) / (starts + 1).sum(), usual=usual / usual.sum(),
+    return replace(model, start=(starts + 1) / (starts + 1).sum(),
                    move=(moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emit=emit / emit.sum(axis=0))
 
 
@@ -153,14 +186,14 @@ def train_language_model(docs: DataFrame, id: str = "doc_id", text: str = "text"
     """The model and the table of all words: ``word`` (hash), ``ending`` and ``n``.
 
     Words are counted over all documents. The states are first set apart on
-    ``FIRST_DOCUMENTS`` of them; then every pass sums the expected counts of
+    ``FIRST_DOCUMENTS`` short ones; then every pass sums the expected counts of
     all documents over the partitions and updates the model. What reaches the
     caller is bounded by the number of symbols.
     """
     bodies = docs.select(F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text"))
     vocabulary = stored(bodies.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word").agg(
         F.first("ending").alias("ending"), F.sum("n").alias("n")), "vocabulary")
-    frequent = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().sort_by("word")
+    frequent = most_frequent(vocabulary, FREQUENT).toArrow().sort_by("word")
     words, counts = frequent["word"].to_numpy(), frequent["n"].to_numpy()
     totals = np.zeros((ENDINGS, 2))
     for r in vocabulary.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
@@ -174,10 +207,11 @@ def train_language_model(docs: DataFrame, id: str = "doc_id", text: str = "text"
     random = np.random.default_rng(seed)
     emit = overall[:, None] * random.uniform(0.5, 1.5, (len(overall), STATES))
     model = LanguageModel(
-        words, counts, ends, tokens, distinct, totals[:, 0] + EXTRA * (totals[:, 1] + 1), np.full(STATES, 1 / STATES), np.full(STATES, 1 / STATES),
+        words, counts, ends, tokens, distinct, totals[:, 0] + EXTRA * (totals[:, 1] + 1), np.full(STATES, 1 / STATES),
         np.full((STATES, STATES), 0.02 / STATES) + 0.98 * np.eye(STATES), emit / emit.sum(axis=0))
     chosen = F.pmod(F.xxhash64(F.col(id), F.col(text)), F.lit(max(1, ends // FIRST_DOCUMENTS))) == 0
-    sample = [bytes(r["text"]).lower() for r in docs.where(chosen).select(F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text")).limit(
+    body = F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text")
+    sample = [bytes(r["text"]).lower() for r in docs.where(chosen & (F.octet_length(body) <= FIRST_BYTES)).select(body).limit(
         FIRST_DOCUMENTS).toLocalIterator()]
     symbols, lengths, *_ = _symbols(model, sample)
     for _ in range(15 if sample else 0):
@@ -187,9 +221,9 @@ def train_language_model(docs: DataFrame, id: str = "doc_id", text: str = "text"
         shared = docs.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            model, total = shared.value, np.zeros((len(shared.value.emit) + STATES + 1, STATES))
-            for texts in _chunks(b.column(0) for b in batches):
-                starts, moves, emitted = expected_counts(model, *_symbols(model, texts)[:2])
+            total = np.zeros((len(shared.value.emit) + STATES + 1, STATES))
+            for texts in _by_length(_chunks(b.column(0) for b in batches)):
+                starts, moves, emitted = expected_counts(shared.value, *_symbols(shared.value, texts)[:2])
                 total += np.vstack([emitted, moves, starts])
             used = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(STATES))], names=["symbol", *names])

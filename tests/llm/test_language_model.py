@@ -21,10 +21,12 @@ def small_model(states: int = 3, symbols: int = 4) -> language_model.LanguageMod
         x = rng.random(shape)
         return x / x.sum(axis=-1, keepdims=True)
     none = np.zeros(0)
-    return language_model.LanguageModel(none, none, 0, 0, 0, none, shares(states), shares(states), shares(states, states), shares(states, symbols).T)
+    return language_model.LanguageModel(none, none, 0, 0, 0, none, shares(states), shares(states, states), shares(states, symbols).T)
 
 
-def test_recursions_match_all_paths():
+@pytest.mark.parametrize("stretch", [1, 2, 3, 256])
+def test_recursions_match_all_paths(monkeypatch, stretch):
+    monkeypatch.setattr(language_model, "STRETCH", stretch)
     model, texts = small_model(), [[0, 1, 2, 1, 3], [3], [2, 2, 0, 3]]
     starts, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((4, 3))
     expected = []
