@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ from cargoline.llm.storage import stored
 
 #: Pre-tokens whose piece counts go to all executors; the others are joined.
 FREQUENT = 100_000
-#: Distinct pre-tokens that a task counts before it passes them on.
+#: Distinct stretches of text that a task remembers at once.
 HELD = 300_000
 _ROWS = 50_000
 
@@ -34,22 +35,35 @@ class PreTokenizer:
     """Cuts texts as the tokenizer of a ``tokenizers`` file does.
 
     Its normalizer must compose and lower-case characters, and its
-    pre-tokenizer must keep the matches of a pattern.
+    pre-tokenizer must keep the matches of a pattern that matches no space or
+    line feed. Texts are therefore cut at those first, and the pattern is
+    applied once to each distinct stretch between them.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        self.split = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
+        self.pattern = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in settings["added_tokens"]) or r"(?!)")
 
-    def frequencies(self, text: str | None) -> tuple[Counter[str], int]:
-        """How often each pre-token occurs in a text, and how many special tokens' strings do."""
-        found: Counter[str] = Counter()
+    def stretches(self, text: str | None) -> tuple[list[str], int]:
+        """What stands between spaces and line feeds, normalised, and how many special tokens' strings the text has."""
         parts = self.special.split(text or "")
-        for part in parts:
-            found.update(self.split.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()))
-        return found, len(parts) - 1
+        plain = [unicodedata.normalize("NFC", part).replace("Σ", "σ").lower() for part in parts]
+        return " ".join(plain).replace("\n", " ").split(" "), len(parts) - 1
+
+
+class KnownPieces(dict):
+    """For each stretch of text, the pieces of its frequent pre-tokens, and its rare ones."""
+
+    def __init__(self, cut: PreTokenizer, pieces: dict[str, int]):
+        super().__init__()
+        self.cut, self.pieces = cut, pieces
+
+    def __missing__(self, stretch: str) -> tuple[int, list[str]]:
+        words = self.cut.pattern.findall(stretch)
+        found = self[stretch] = sum(self.pieces.get(w, 0) for w in words), [w for w in words if w not in self.pieces]
+        return found
 
 
 def tokenizer_path(name: str) -> str:
@@ -60,17 +74,21 @@ def tokenizer_path(name: str) -> str:
 def count_pieces(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """Every distinct pre-token of the texts: ``word``, its frequency ``n`` and its ``pieces``."""
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, total = PreTokenizer(path), Counter()
+        cut, seen = PreTokenizer(path), Counter()
 
         def counted() -> Iterator[pa.RecordBatch]:
+            total = Counter()
+            for stretch, n in seen.items():
+                for word in cut.pattern.findall(stretch):
+                    total[word] += n
+            seen.clear()
             yield from pa.table({"word": pa.array(total.keys(), pa.string()), "n": pa.array(total.values(), pa.int64())}).to_batches(_ROWS)
 
         for batch in batches:
             for body in batch.column(0):
-                total.update(cut.frequencies(body.as_py())[0])
-                if len(total) > HELD:
+                seen.update(cut.stretches(body.as_py())[0])
+                if len(seen) > HELD:
                     yield from counted()
-                    total.clear()
         yield from counted()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,19 +118,23 @@ def with_token_counts(docs: DataFrame, path: str, text: str = "text", name: str
 
     @F.arrow_udf("known long, rare array<struct<word: string, times: long>>")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cut, table = PreTokenizer(path), shared.value
+        cut = PreTokenizer(path)
+        pieces_of = KnownPieces(cut, shared.value)
         for texts in batches:
             known, ends, words, times = [], [0], [], []
             for body in texts:
-                found, total = cut.frequencies(body.as_py())
-                for word, n in found.items():
-                    if word in table:
-                        total += n * table[word]
-                    else:
-                        words.append(word)
-                        times.append(n)
+                stretches, total = cut.stretches(body.as_py())
+                others = []
+                for pieces, rare in map(pieces_of.__getitem__, stretches):
+                    total += pieces
+                    others += rare
+                found = Counter(others)
+                words += found.keys()
+                times += found.values()
                 known.append(total)
                 ends.append(len(words))
+                if len(pieces_of) > HELD:
+                    pieces_of.clear()
             rare = pa.StructArray.from_arrays([pa.array(words, pa.string()), pa.array(times, pa.int64())], names=["word", "times"])
             yield pa.StructArray.from_arrays([pa.array(known, pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
                                              names=["known", "rare"])
