@@ -238,9 +238,16 @@ def typed_from_text(text: DataFrame, keep: list[str] | None = None) -> DataFrame
     return text.select(*keep, *[typed[n].alias(n) for n in RAW_NAMES], bad.alias("rejected"))
 
 
-def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_landed_files(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Newly landed CSV files under ``path`` as a stream of text rows bound
-    by position (each file's header line skipped), with their file name."""
+    by position (each file's header line skipped), with their file name.
+
+    A micro-batch takes all new files, or as many as one of the two limits
+    allows. Where many small files land, limit their bytes: a limit on their
+    number would make a batch of every few lines.
+    """
     schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in RAW_NAMES] + [T.StructField("__corrupt", T.StringType())]
     )
@@ -257,4 +264,6 @@ def stream_landed_files(spark: SparkSession, path: str, max_files_per_trigger: i
     )
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return r.csv(path).select("*", F.col("_metadata.file_path").alias("file_name"))

@@ -19,3 +19,15 @@ def test_rejected_lines_keep_their_text(spark, tmp_path):
     load_files_stream(stream_landed_files(spark, str(tmp_path / "in")), store, str(tmp_path / "progress")).awaitTermination()
     assert [r.Order_Item_Id for r in landed_files(spark, store).collect()] == [7]
     assert {r.line for r in rejected_lines(spark, store).collect()} == {misfit, short}
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(40):
+        row = ",".join(str(i) if name == "Order_Item_Id" else "" for name in RAW_NAMES)
+        (tmp_path / "in" / f"{i}.csv").write_text(f"{','.join(RAW_NAMES)}\n{row}\n")
+    store = TableStore(spark, str(tmp_path / "wh"))
+    files = stream_landed_files(spark, str(tmp_path / "in"), max_bytes_per_trigger=1 << 20)
+    load_files_stream(files, store, str(tmp_path / "progress")).awaitTermination()
+    assert sorted(r.Order_Item_Id for r in landed_files(spark, store).collect()) == list(range(40))
+    assert len(list((tmp_path / "wh" / "landed_files").glob("batch=*"))) == 1
