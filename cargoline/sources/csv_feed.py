@@ -191,16 +191,18 @@ def csv_load_by_name(spark: SparkSession, path: str, work_folder: str) -> tuple[
     return load_lines_by_name(numbered_lines(spark, path, f"{work_folder}/lines"), f"{work_folder}/rows")
 
 
-def csv_export(df: DataFrame, path: str) -> None:
+def csv_export(df: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write raw rows as headed CSV files in raw column order.
 
     Text is double-quoted when needed with quotes doubled inside; nulls are
-    empty fields; leading and trailing spaces are kept. One file is written
-    per partition.
+    empty fields; leading and trailing spaces are kept. Text may hold line
+    breaks, so a reader can't split a file; a partition therefore goes into
+    several files of at most ``rows_per_file`` rows.
     """
     (
         df.select(*RAW_NAMES)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

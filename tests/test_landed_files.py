@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cargoline.plans import refresh as RF
 from cargoline.schemas import RAW_COLUMNS, RAW_NAMES, RAW_SCHEMA
-from cargoline.sources.csv_feed import csv_export, csv_load_by_name, load_lines_by_name, numbered_lines, stream_landed_files
+from cargoline.sources.csv_feed import csv_export, csv_load_by_name, load_lines_by_name, numbered_lines, read_exported, stream_landed_files
 from cargoline.sources.feed import FEED_LINES_SCHEMA, read_feed_lines, table_path
 from cargoline.sources.mapping import copy_mapped
 from cargoline.sources.tables import TableStore
@@ -167,3 +167,11 @@ def test_wide_headers_lose_no_column(spark, tmp_path):
     (tmp_path / "wide" / "a.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
     row = csv_load_by_name(spark, str(tmp_path / "wide"), str(tmp_path / "work"))[0].first()
     assert (row.Order_Item_Id, row.Type, row.Warehouse_Name) == (11, "CASH", "North")
+
+
+def test_exported_files_stay_small_enough_for_one_reader(spark, tiny_dir, tmp_path):
+    src = spark.read.schema(RAW_SCHEMA).parquet(os.path.join(tiny_dir, "order_updates.parquet")).coalesce(1)
+    csv_export(src, str(tmp_path / "out"), rows_per_file=10)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == -(-src.count() // 10) > 1
+    back = read_exported(spark, str(tmp_path / "out"))
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
