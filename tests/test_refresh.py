@@ -160,6 +160,20 @@ def test_change_sync_applies_inserts_and_updates_only(spark, tmp_path):
     assert got == [(1, "a"), (2, None), (3, "c"), (4, "d")]
 
 
+def test_changed_keys_tell_nulls_and_repeats_apart(spark):
+    schema = "k int, a int, b int"
+    old = spark.createDataFrame([(1, None, 5), (2, 1, 1), (2, 1, 1), (3, 7, 7), (4, 0, 0), (None, 1, 1)], schema)
+    new = spark.createDataFrame([(1, 5, None), (2, 1, 1), (3, 7, 7), (5, 0, 0), (None, 2, 2)], schema)
+    assert {(r.k, r.known) for r in REP.changed_keys(new, old, "k").collect()} == {(1, True), (2, True), (5, False)}
+
+
+def test_changes_are_found_without_shuffling_whole_rows(spark, capsys):
+    rows = spark.range(10).selectExpr("id as k", "cast(id as string) as wide")
+    REP.changed_keys(rows, rows, "k").explain()
+    grouped = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(keys=" in line]
+    assert grouped and not any("wide" in line.split("functions=")[0] for line in grouped)
+
+
 @pytest.mark.parametrize("sample", ["small_dir", "odd_dir"])
 def test_stream_refresh_equals_rule_on_final_raw_and_replays_add_nothing(spark, request, sample, tmp_path):
     small_dir = request.getfixturevalue(sample)
