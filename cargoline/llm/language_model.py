@@ -32,6 +32,8 @@ FIRST_DOCUMENTS = 2000
 FIRST_BYTES = 20_000
 #: Tokens whose states' probabilities training holds at once for each document.
 STRETCH = 512
+#: Tokens whose expected counts are added up together.
+SUMMED = 1 << 16
 #: Count that every word has beyond its own, also an unknown one.
 EXTRA = 0.1
 _CHUNK = 4_000_000
@@ -158,21 +160,25 @@ def expected_counts(model: LanguageModel, symbols: np.ndarray, lengths: np.ndarr
         steps = [(kept.pop(), None)]
         for t in times:
             steps.append(step(steps[-1][0], t, active[t]))
-        before, after, shares = [], [], []
+        before, after, shares, at = [], [], [], []
         for t in reversed(times):
             now, seen = steps.pop()
             n = active[t]
             shares.append(now * later[:n])
+            at.append(symbols[starts[:n] + t])
             if t:
                 before.append(steps[-1][0][:n])
                 after.append(seen * later[:n])
                 later[:n] = after[-1] @ model.move.T
-        if before:
-            moves += model.move * (np.concatenate(before).T @ np.concatenate(after))
-        used, at = np.unique(symbols[np.concatenate([starts[:active[t]] + t for t in reversed(times)])], return_inverse=True)
-        share = np.concatenate(shares)
-        emitted[used] += np.stack([np.bincount(at, share[:, k], len(used)) for k in range(len(model.start))], axis=1)
-    return shares[-1].sum(axis=0) if len(active) else np.zeros(len(model.start)), moves, emitted
+            if t == begin or sum(map(len, at)) >= SUMMED:
+                if before:
+                    moves += model.move * (np.concatenate(before).T @ np.concatenate(after))
+                used, place = np.unique(np.concatenate(at), return_inverse=True)
+                share = np.concatenate(shares)
+                emitted[used] += np.stack([np.bincount(place, share[:, k], len(used)) for k in range(len(model.start))], axis=1)
+                first = shares[-1]
+                before, after, shares, at = [], [], [], []
+    return first.sum(axis=0) if len(active) else np.zeros(len(model.start)), moves, emitted
 
 
 def _updated(model: LanguageModel, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray, overall: np.ndarray) -> LanguageModel:

@@ -12,6 +12,8 @@ REGISTERS = BANDS * BAND_ROWS
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+#: Bytes of text whose words are hashed together.
+_BLOCK = 1 << 18
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -33,14 +35,21 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """All words of the texts in order: the text's position, the word's hash and its last two bytes.
 
     Words are separated by white space. The hash is a polynomial over the
-    word's bytes, read as the difference of two running sums.
+    word's bytes, read as the difference of two running sums. These cover a
+    block of words at a time, so their memory doesn't grow with the texts.
     """
     codes = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-    size = 1 << int(len(codes)).bit_length()
     edges = np.flatnonzero(np.diff(_SPACE[codes])) + 1
     starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * _powers(_BASE, size)[:len(codes)])])
-    words = _mixed((sums[ends] - sums[starts]) * _powers(_INVERSE, size)[starts])
+    words = np.empty(len(starts), np.uint64)
+    last = 0
+    while last < len(starts):
+        first, begin = last, starts[last]
+        last = max(first + 1, int(np.searchsorted(ends, begin + _BLOCK, "right")))
+        block, at = codes[begin:ends[last - 1]], starts[first:last] - begin
+        size = 1 << len(block).bit_length()
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((block + np.uint64(1)) * _powers(_BASE, size)[:len(block)])])
+        words[first:last] = _mixed((sums[ends[first:last] - begin] - sums[at]) * _powers(_INVERSE, size)[at])
     text = np.searchsorted(np.cumsum([1, *(len(t) + 1 for t in texts)]), starts, "right") - 1
     return text, words, codes[ends - 1].astype(np.int64) << 8 | codes[ends - 2]
 

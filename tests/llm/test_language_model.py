@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargoline.llm import jobs, language_model
+from cargoline.llm.shingles import hashed_words
 
 
 def small_model(states: int = 3, symbols: int = 4) -> language_model.LanguageModel:
@@ -72,3 +74,15 @@ def test_odd_rows(spark):
         rows = language_model.score_texts(docs, model, vocabulary).collect()
         assert sorted(r["n_tokens"] for r in rows) == [1, 1, 3, 3, 402]
         assert all(math.isfinite(r["score"]) and r["score"] <= 1e-9 for r in rows)
+
+
+def test_memory_beside_the_texts_is_bounded():
+    texts = [b"word " * 4000] * 400
+    model = small_model()
+    symbols, lengths = np.tile([0, 1, 2, 3], 250_000), np.full(2000, 500)
+    for work, most in ((lambda: hashed_words(texts), 160), (lambda: language_model.expected_counts(model, symbols, lengths), 80)):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most << 20
