@@ -17,6 +17,7 @@ from cargoline.plans import reference_sql as S
 from cargoline.plans import replication as REP
 from cargoline.plans.model import MART_NAMES
 from cargoline.schemas import RAW_COLUMNS, RAW_SCHEMA
+from cargoline.sources import tables
 from cargoline.sources.feed import MESSAGES_SCHEMA, read_raw_feed, table_path
 from cargoline.sources.tables import TableStore
 from cargoline.streaming import messages as SM
@@ -232,6 +233,24 @@ def test_merge_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     assert store.merge("t", changes.limit(0), "id").count() == 1003
 
 
+def test_large_files_are_dealt_into_buckets_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_FILE", 10)
+    store = TableStore(spark, str(tmp_path / "wh"), buckets=4)
+    spark.range(0, 1000, 1, 2).selectExpr("id", "id as v").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    changes = store.overwrite("changes", spark.range(990, 1010).selectExpr("id", "0L as v"))
+    store.overwrite("plain", rows)
+    for table in (store.overwrite("t", rows, key="id"), store.merge("plain", changes, "id")):
+        # Every task writes its own file per bucket.
+        assert len(table.inputFiles()) > 4
+    merged = store.merge("t", changes, "id")
+    assert merged.agg(F.count("id"), F.sum("v")).first() == (1010, sum(range(990)))
+    # Small files are gathered by the next merge.
+    monkeypatch.setattr(tables, "SMALL_FILE", 1_000_000)
+    assert len(store.merge("t", changes, "id").inputFiles()) == 4
+    assert sorted(store.read("t").collect()) == sorted(store.read("plain").collect())
+
+
 def test_merge_into_an_empty_and_a_plain_table(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "wh"))
     one = spark.createDataFrame([(1, "a")], "id long, v string")
