@@ -10,8 +10,11 @@ import pytest
 from cargoline import jobs
 from cargoline.plans import measures as M
 from cargoline.plans import reference_sql as S
+from cargoline.plans import refresh as RF
 from cargoline.plans import reports as R
+from cargoline.plans.dashboards import refresh_dashboards
 from cargoline.plans.quality import item_differences
+from cargoline.sources.feed import read_raw_feed, table_path
 from tests.compare import assert_same_rows, duck
 
 
@@ -89,6 +92,19 @@ def test_dashboard_tables_are_written(spark, tiny_dir):
     assert rows["segment_breakdown"][1] == jobs.segment_breakdown_job(spark, tiny_dir).count()
 
 
+def test_dashboards_sum_the_orders_once(spark, tiny_dir, monkeypatch):
+    store = jobs.new_store(spark, "dashboards")
+    staging = RF.build_staging(store, read_raw_feed(spark, table_path(tiny_dir, "order_feed")))
+    jobs.refresh_marts(store, staging, incremental=False)
+    summed, order_grain = [], M.order_grain
+    monkeypatch.setattr(M, "order_grain", lambda *given: summed.append(given) or order_grain(*given))
+    refresh_dashboards(store, staging)
+    assert len(summed) == 1
+    for name in ("overview_kpis", "monthly_trend", "segment_breakdown", "order_value_kpis", "profitability_slices"):
+        alone = getattr(jobs, f"{name}_job")(spark, tiny_dir)
+        assert sorted(map(str, store.read(name).collect())) == sorted(map(str, alone.collect()))
+
+
 def test_item_differences(spark):
     schema = "order_item_id long, sales decimal(18,2)"
     one, two, three = Decimal("1.00"), Decimal("2.00"), Decimal("3.00")
