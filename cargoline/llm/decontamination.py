@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cargoline.llm.storage import stored
 
@@ -23,7 +22,8 @@ from cargoline.llm.storage import stored
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
-_FOUND = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))])
+_FOUND = pa.struct([
+    ("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("clean", pa.string())])
 
 
 def folded_words(text: bytes) -> list[bytes]:
@@ -137,26 +137,26 @@ def without_spans(text: bytes, spans: list[int]) -> str:
 
 
 def _examine(automaton: Broadcast) -> Callable[..., Column]:
-    @F.arrow_udf("n_words long, n_hit long, spans array<int>, items array<string>")
+    """Searches texts for items, given the spans found before; ``clean`` is null where there are no spans.
+
+    Spark repeats deterministic functions below a filter on their result. Each
+    repetition would search all texts again, in Python workers of its own.
+    """
+    @F.arrow_udf("n_words long, n_hit long, spans array<int>, items array<string>, clean string")
     def examine(texts: pa.Array, known: pa.Array) -> pa.Array:
         rows = []
         for text, before in zip(texts, known):
-            words = folded_words(text.as_py() or b"")
+            text, before = text.as_py() or b"", before.as_py()
+            words = folded_words(text)
             spans, items = automaton.value.spans(words)
-            before = before.as_py()
             if spans and before:
                 spans = merged(spans + [before[i:i + 2] for i in range(0, len(before), 2)])
             spans = [x for s in spans for x in s] or before
-            rows.append({"n_words": len(words), "n_hit": sum(spans[1::2]) - sum(spans[::2]), "spans": spans, "items": sorted(items)})
+            rows.append({"n_words": len(words), "n_hit": sum(spans[1::2]) - sum(spans[::2]), "spans": spans, "items": sorted(items),
+                         "clean": without_spans(text, spans) if spans else None})
         return pa.array(rows, _FOUND)
 
-    return examine
-
-
-@F.arrow_udf(StringType())
-def _cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Texts without their spans; null where there are none."""
-    return pa.array([without_spans(t.as_py(), s.as_py()) if len(s) else None for t, s in zip(texts, spans)], pa.string())
+    return examine.asNondeterministic()
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str, most: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -195,8 +195,8 @@ def find_benchmark_text(
         found = F.col("__found")
         docs = docs.withColumn("__found", examine(F.encode(text, "UTF-8"), "__spans")).withColumns({
             "n_words": found["n_words"], "n_hit": found["n_hit"], "__spans": found["spans"], "item_ids": F.array_union("item_ids", found["items"]),
+            "__clean": found["clean"],
         }).drop("__found")
     return docs.withColumns({
-        "item_ids": F.array_sort("item_ids"),
-        "clean_text": F.coalesce(_cleaned(F.encode(text, "UTF-8"), "__spans"), F.col(text)),
-    }).drop("__spans")
+        "item_ids": F.array_sort("item_ids"), "clean_text": F.coalesce("__clean", F.col(text)),
+    }).drop("__spans", "__clean")

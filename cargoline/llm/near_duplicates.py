@@ -127,7 +127,8 @@ def _sharing_rare_passages(texts: DataFrame) -> DataFrame:
             rows.append({"size": n, "skipped": skipped, "passages": passages[order[skipped:end]].view(np.int64)})
         return pa.array(rows, pa.struct([("size", pa.int64()), ("skipped", pa.int64()), ("passages", pa.list_(pa.int64()))]))
 
-    known = texts.select("node", "root", rarest("text").alias("p")).select("node", "root", "p.*")
+    # Spark would repeat a deterministic function below the filter that posexplode implies, in Python workers of its own.
+    known = texts.select("node", "root", rarest.asNondeterministic()("text").alias("p")).select("node", "root", "p.*")
     rows = stored(known.select("node", "root", "size", "skipped", F.posexplode("passages").alias("at", "passage")).select(
         "node", "root", "size", "passage", (F.col("size") - F.col("skipped") - F.col("at")).alias("left")), "passages")
     share = SIMILARITY / (1 + SIMILARITY)

@@ -67,3 +67,10 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r["n_hit"] for r in decontamination.find_benchmark_text(docs, none).collect()] == [0]
     assert decontamination.find_benchmark_text(docs.limit(0), none).count() == 0
+
+
+def test_a_filter_on_the_result_searches_no_text_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
+    decontamination.find_benchmark_text(docs, items).where("2 * n_hit < n_words").select("clean_text").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

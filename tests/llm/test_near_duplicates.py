@@ -85,3 +85,16 @@ def test_odd_rows(spark):
     assert sorted(classes, key=repr) == sorted([(1, 1), (2, 1), (None, 4), (None, 4), (3, 3), (3, 3), (4, 4)], key=repr)
     assert sorted(r["doc_id"] for r in near_duplicates.one_of_each(docs).collect()) == [1, 3, 4]
     assert near_duplicates.with_classes(docs.limit(0)).count() == 0
+
+
+def test_rare_passages_are_found_once_per_text(spark, capsys, monkeypatch):
+    stored = near_duplicates.stored
+
+    def explained(df, purpose):
+        df.explain()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "stored", explained)
+    texts = spark.createDataFrame([(b"1", b"1", b"a b c"), (b"2", b"2", b"a b d")], "node binary, root binary, text binary")
+    near_duplicates._sharing_rare_passages(texts)
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
