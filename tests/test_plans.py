@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cargoline import jobs
 from cargoline.operators.relational import lookup
+from cargoline.plans.facts import fact_inventory_movement
 from tests.test_reference_parity import CASES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -60,3 +61,11 @@ def test_reports_scan_only_the_tables_they_need(spark, tiny_dir):
         return report._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
     assert scans(jobs.segment_breakdown_job(spark, tiny_dir)) <= 5
     assert scans(jobs.monthly_trend_job(spark, tiny_dir)) <= 7
+
+
+def test_stock_movements_need_only_the_ids_of_the_order_items(spark, tiny_dir):
+    marts = jobs.feed_marts(spark, tiny_dir)
+    items = marts["fact_order_item"].where("order_item_id is not null")
+    moves = fact_inventory_movement(marts.stg, items.select("order_item_id"), marts["dim_product"], marts["dim_warehouse"])
+    keys = moves.where("order_item_key is not null").select("order_item_key").distinct()
+    assert sorted(keys.collect()) == sorted(items.select("order_item_key").distinct().collect())
